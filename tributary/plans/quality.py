@@ -59,11 +59,12 @@ def expect_references(canonical: DataFrame, silver: Silver) -> DataFrame:
     return flagged.select("source_system", "landing_file", "visit_id", *REFERENCE_RULES)
 
 
-def quarantine(canonical: DataFrame, clock: dt.datetime | None = None) -> DataFrame:
+def quarantine(canonical: DataFrame, clock: dt.datetime | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
     """Rows failing each silver table's rules, one row per (row, table), with reasons and JSON.
 
     Exact copies within a file count once. Every table's check is evaluated in one pass
-    (an ``inline`` over a five-element array), so the input is read once.
+    (an ``inline`` over a five-element array), so the input is read once. ``carry`` names
+    columns passed through unchanged (e.g. the batch a row came in).
     """
     rows = distinct_in_file(canonical)
     rules = all_rules()
@@ -77,12 +78,12 @@ def quarantine(canonical: DataFrame, clock: dt.datetime | None = None) -> DataFr
             )
         )
     raw = F.to_json(F.struct(*[F.col(c) for c in CANONICAL_COLUMNS]), {"ignoreNullFields": "false"})
-    exploded = rows.select("source_system", raw.alias("raw_data"), F.inline(F.array(*checks)))
+    exploded = rows.select("source_system", *carry, raw.alias("raw_data"), F.inline(F.array(*checks)))
     return exploded.where(F.size("failed") > 0).select(
         "source_system", "rejected_from_table", "bad_record_id",
         run_clock(clock).alias("rejected_timestamp"),
         F.array_join("failed", ", ").alias("error_reason"),
-        "raw_data",
+        "raw_data", *carry,
     )
 
 

@@ -261,3 +261,17 @@ class Silver:
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in SILVER_TABLES}
+
+
+class StoredSilver:
+    """Silver tables already materialised (e.g. read from the lake), for the gold marts."""
+
+    def __init__(self, tables: dict[str, DataFrame]):
+        missing = set(SILVER_TABLES) - set(tables)
+        if missing:
+            raise ValueError(f"missing silver tables: {sorted(missing)}")
+        for name, df in tables.items():
+            setattr(self, name, df)
+
+    def tables(self) -> dict[str, DataFrame]:
+        return {name: getattr(self, name) for name in SILVER_TABLES}

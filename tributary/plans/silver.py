@@ -48,13 +48,12 @@ def typed_rows(canonical: DataFrame) -> DataFrame:
 def latest_per_key(rows: DataFrame, keys: list[str], payload: dict[str, Column]) -> DataFrame:
     """One row per key: ``payload`` from the latest row, plus created_at and updated_at.
 
-    Latest = greatest updated_ts (NULL least), then greatest file_name; further ties any row.
+    Latest = greatest updated_ts (NULL least), then greatest file_name. Rows tying on both are
+    ordered by their payload (greatest first, NULL least), so reruns pick the same row.
     created_at is the least created_ts and updated_at the latest row's updated_ts.
     """
-    latest = F.max_by(
-        F.struct(*[expr.alias(name) for name, expr in payload.items()]),
-        F.struct(F.col("updated_ts"), F.col("file_name")),
-    )
+    values = F.struct(*[expr.alias(name) for name, expr in payload.items()])
+    latest = F.max_by(values, F.struct(F.col("updated_ts"), F.col("file_name"), values))
     agg = rows.groupBy(*keys).agg(
         latest.alias("__latest"),
         F.min("created_ts").alias("created_at"),

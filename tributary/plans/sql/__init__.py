@@ -1,33 +1,50 @@
 """Reference SQL (DuckDB dialect) stating what jobs return, over the input tables as views.
 
-Each ``<job>.sql`` file holds the final SELECT of one job; shared relations (the canonical
-rows and the silver tables) are ``.sql`` files too and are prepended as named WITH-clauses in
-dependency order. Used by the tests to check the Spark jobs against an independent engine.
+Each ``<job>.sql`` file holds the final query of one job, optionally starting with its own
+WITH-clauses; shared relations (canonical rows, silver tables) live in ``shared/`` and are
+prepended as named WITH-clauses in dependency order. A job file whose first line is
+``-- partial`` leaves out columns that cannot be stated exactly (run clocks, open hashes);
+the tests compare the other columns, and it is not offered as a full statement of the job.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 # shared relations, in the order they must be defined
-SHARED = ("canonical", "typed", "hospital_master", "owner_master", "pet_master", "doctor_master",
-          "medication_master", "visit_fact", "treatment_fact", "invoice_fact", "counted", "per_visit")
+SHARED = (
+    "canonical", "typed", "hospital_master", "owner_master", "pet_master", "doctor_master",
+    "medication_master", "visit_fact", "treatment_fact", "invoice_fact", "counted", "per_visit",
+)
 
 
-def _text(name: str) -> str:
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+def _text(path: str) -> str:
+    return resources.files(__package__).joinpath(path).read_text()
+
+
+def _strip_comments(sql: str) -> str:
+    return "\n".join(line for line in sql.splitlines() if not line.lstrip().startswith("--")).strip()
 
 
 def reference_sql(job: str) -> str:
-    """Complete SQL for ``job``: the shared relations as WITH-clauses, then its SELECT."""
-    ctes = ",\n".join(f"{name} AS (\n{_text(name)}\n)" for name in SHARED)
-    return f"WITH {ctes}\n{_text(job)}"
+    """Complete SQL for ``job``: the shared relations as WITH-clauses, then its query."""
+    ctes = [f"{name} AS (\n{_strip_comments(_text(f'shared/{name}.sql'))}\n)" for name in SHARED]
+    body = _strip_comments(_text(f"{job}.sql"))
+    match = re.match(r"(?is)^with\s+(.*)$", body)
+    if match:
+        return "WITH " + ",\n".join(ctes) + ",\n" + match.group(1)
+    return "WITH " + ",\n".join(ctes) + "\n" + body
+
+
+def is_partial(job: str) -> bool:
+    return _text(f"{job}.sql").lstrip().startswith("-- partial")
 
 
 def available() -> list[str]:
-    names = [p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql")]
-    return sorted(n for n in names if n not in SHARED)
+    return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))
 
 
 def oracle_queries() -> dict[str, str]:
-    return {job: reference_sql(job) for job in available()}
+    """Jobs whose whole result the SQL states."""
+    return {job: reference_sql(job) for job in available() if not is_partial(job)}

@@ -27,13 +27,46 @@ def _strip_comments(sql: str) -> str:
     return "\n".join(line for line in sql.splitlines() if not line.lstrip().startswith("--")).strip()
 
 
+def _uses(text: str) -> list[str]:
+    """Other jobs a job's SQL reads, from a ``-- uses: a, b`` line; each becomes a relation
+    named ``job_<name>``."""
+    for line in text.splitlines():
+        if line.startswith("-- uses:"):
+            return [n.strip() for n in line[len("-- uses:"):].split(",") if n.strip()]
+    return []
+
+
+def _dependencies(job: str) -> list[str]:
+    """Jobs read by ``job``, transitively, each before the jobs that read it."""
+    order: list[str] = []
+
+    def visit(name: str) -> None:
+        for dep in _uses(_text(f"{name}.sql")):
+            if dep not in order:
+                visit(dep)
+                order.append(dep)
+
+    visit(job)
+    return order
+
+
+def _job_relation(job: str) -> str:
+    body = _strip_comments(_text(f"{job}.sql"))
+    if re.match(r"(?is)^with\s", body):
+        return f"SELECT * FROM ({body})"
+    return body
+
+
 def reference_sql(job: str) -> str:
     """Complete SQL for ``job``: the shared relations as WITH-clauses, then its query."""
     ctes = [f"{name} AS (\n{_strip_comments(_text(f'shared/{name}.sql'))}\n)" for name in SHARED]
-    body = _strip_comments(_text(f"{job}.sql"))
-    match = re.match(r"(?is)^with\s+(.*)$", body)
+    text = _text(f"{job}.sql")
+    ctes += [f"job_{name} AS (\n{_job_relation(name)}\n)" for name in _dependencies(job)]
+    body = _strip_comments(text)
+    match = re.match(r"(?is)^with\s+(recursive\s+)?(.*)$", body)
     if match:
-        return "WITH " + ",\n".join(ctes) + ",\n" + match.group(1)
+        head = "WITH RECURSIVE " if match.group(1) else "WITH "
+        return head + ",\n".join(ctes) + ",\n" + match.group(2)
     return "WITH " + ",\n".join(ctes) + "\n" + body
 
 

@@ -129,6 +129,10 @@ class IngestStream:
                 .start()
             )
             query.awaitTermination()
+        if self.bronze:
+            # partitions were added by path; make them visible through the catalog tables
+            for table in BRONZE_TABLES:
+                self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
         return [s.source_system for s in chosen]
 
 

@@ -3,9 +3,12 @@
 Files of one source do not share one header: a file omits columns that are empty in all its
 rows, legacy files have fewer columns, and later files add new ones. Spark's CSV reader binds
 one schema by position to every file, so a file with a different header would be misread.
-Instead every file is read positionally into a fixed set of text columns, each file's header
-is read on the executors (first record only), and rows are assembled by header name. One scan,
-one small (file, header) table, no per-header job and no file contents on the driver.
+Instead every file is read positionally into a fixed set of text columns, header line included.
+A file is never split (quoted values may span lines), so one task reads it in order and
+``monotonically_increasing_id`` numbers its lines in file order; each file's header is its
+lowest-numbered line, found by a map-side-combined ``min_by`` per file. Rows are then assembled
+by header name. One scan, one small (file, header) table, all inside the JVM: no per-header
+job, no Python on the read path and no file contents on the driver.
 """
 
 from __future__ import annotations
@@ -30,7 +33,7 @@ SCAN_WIDTH = 96
 POSITIONAL = StructType([StructField(f"_c{i}", StringType()) for i in range(SCAN_WIDTH)])
 
 CSV_OPTIONS = {
-    "header": "true",
+    "header": "false",  # header lines are read as data and split off by file
     "multiLine": "true",  # quoted values may hold line breaks
     "escape": '"',  # inner quotes are doubled
     "quote": '"',
@@ -54,32 +57,20 @@ def _filesystem(uri: str):
     return fs.FileSystem.from_uri(uri)
 
 
-def _first_record(uri: str) -> list[str]:
-    filesystem, path = _filesystem(uri)
-    with filesystem.open_input_stream(path) as f:
-        head = b""
-        while b"\n" not in head:
-            chunk = f.read(65536)
-            if not chunk:
-                break
-            head += chunk
-    text = head.decode("utf-8-sig")
-    return next(csv.reader(io.StringIO(text)), [])
-
-
-HEADER_SCHEMA = "file_path string, header array<string>"
-
-
-def read_headers(paths: DataFrame, path_col: str = "file_path") -> DataFrame:
-    """(file_path, header) for every distinct path, each header read on an executor."""
-
-    def headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            yield pd.DataFrame(
-                {"file_path": pdf["file_path"], "header": [_first_record(p) for p in pdf["file_path"]]}
-            )
-
-    return paths.select(F.col(path_col).alias("file_path")).distinct().mapInPandas(headers, HEADER_SCHEMA)
+def split_headers(scanned: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split a positional scan (with ``__path`` and ``__line``) into data rows and a
+    (file_path, header) table holding each file's first line."""
+    values = F.array(*[F.col(f"_c{i}") for i in range(SCAN_WIDTH)])
+    firsts = scanned.groupBy("__path").agg(
+        F.min("__line").alias("__first"),
+        F.min_by(values, F.col("__line")).alias("__cells"),
+    )
+    headers = firsts.select(
+        F.col("__path").alias("file_path"),
+        F.col("__first"),
+        F.filter(F.col("__cells"), lambda c: c.isNotNull()).alias("header"),
+    )
+    return scanned, headers
 
 
 def csv_reader(spark: SparkSession, streaming: bool = False, max_files: int | None = None):
@@ -91,10 +82,20 @@ def csv_reader(spark: SparkSession, streaming: bool = False, max_files: int | No
 
 
 def scan_landed(spark: SparkSession, paths: str | Sequence[str], streaming: bool = False, max_files: int | None = None) -> DataFrame:
-    """Positional scan of landed CSV files with each row's file path (``__path``)."""
+    """Positional scan of landed CSV files with each row's file path (``__path``).
+
+    For batch scans the lines are also numbered in file order (``__line``); a streaming scan
+    gets its numbers per micro-batch from :func:`number_lines`.
+    """
     reader = csv_reader(spark, streaming, max_files)
     df = reader.csv(paths) if isinstance(paths, str) or streaming else reader.csv(list(paths))
-    return df.select("*", F.col("_metadata.file_path").alias("__path"))
+    df = df.select("*", F.col("_metadata.file_path").alias("__path"))
+    return df if streaming else number_lines(df)
+
+
+def number_lines(scanned: DataFrame) -> DataFrame:
+    """Number rows in scan order; within one file this is its line order."""
+    return scanned.withColumn("__line", F.monotonically_increasing_id())
 
 
 def assemble(
@@ -103,7 +104,8 @@ def assemble(
     columns: Sequence[str],
     rename: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Rows of a positional scan, named by each file's own header.
+    """Rows of a positional scan, named by each file's own header (its first line, which is
+    dropped).
 
     ``rename`` maps header names to output names (a dialect map); the leftmost header column
     wins when two map to one name. Output: ``columns`` (NULL where a file lacks one), then
@@ -115,7 +117,8 @@ def assemble(
         names = F.transform(names, lambda n: F.coalesce(F.element_at(lookup, n), n))
     values = F.array(*[F.col(f"_c{i}") for i in range(SCAN_WIDTH)])
     joined = scanned.join(headers, scanned["__path"] == headers["file_path"])
-    staged = joined.select(values.alias("__values"), names.alias("__names"), "file_path")
+    data = joined.where(F.col("__line") != F.col("__first"))
+    staged = data.select(values.alias("__values"), names.alias("__names"), "file_path")
     out = []
     for c in columns:
         pos = F.array_position(F.col("__names"), F.lit(c))

@@ -26,7 +26,7 @@ from tributary.functions.keys import content_hash
 from tributary.functions.text import file_base_name
 from tributary.plans.bronze import BRONZE_COMMENTS, BRONZE_TABLES, extract_entity, stamp_wide
 from tributary.plans.model import CANONICAL_COLUMNS, WIDE_COLUMNS
-from tributary.sources.csv_files import assemble, read_headers, scan_landed
+from tributary.sources.csv_files import assemble, number_lines, scan_landed, split_headers
 from tributary.sources.registry import Source, dialect_maps, enabled_sources
 from tributary.streaming.lake import Lake, register_table, write_batch_once
 
@@ -47,8 +47,8 @@ def canonical_batch(scanned: DataFrame, source: Source, mapping: Mapping[str, st
     The per-file header table holds one row per file in the batch (bounded by
     ``maxFilesPerTrigger``), so it is broadcast to the scan instead of shuffling rows.
     """
-    headers = F.broadcast(read_headers(scanned.select("__path"), "__path"))
-    rows = assemble(scanned, headers, WIDE_COLUMNS, mapping)
+    rows_in, headers = split_headers(scanned)
+    rows = assemble(rows_in, F.broadcast(headers), WIDE_COLUMNS, mapping)
     return rows.select(
         *WIDE_COLUMNS,
         F.lit(source.source_system).alias("source_system"),
@@ -92,7 +92,7 @@ class IngestStream:
         lake = self.lake
 
         def run(batch: DataFrame, batch_id: int) -> None:
-            batch.persist()
+            batch = number_lines(batch).persist()
             try:
                 wide = canonical_batch(batch, source, mapping, batch_id, self.landing_root).persist()
                 try:
@@ -117,17 +117,22 @@ class IngestStream:
         maps = dialect_maps(self.dialect)
         if self.bronze:
             self._register_bronze()
+        # the sources' streams are independent (own checkpoint, own partitions), so they run
+        # concurrently and share the cluster
+        queries = []
         for source in chosen:
             scanned = scan_landed(
                 self.spark, f"{self.landing_root.rstrip('/')}/{source.path}/*/*.csv", streaming=True,
                 max_files=self.max_files_per_trigger,
             )
-            query = (
+            queries.append(
                 scanned.writeStream.foreachBatch(self._handle(source, maps.get(source.name, {})))
                 .option("checkpointLocation", self.lake.checkpoint("ingest", source.name))
                 .trigger(availableNow=True)
+                .queryName(f"ingest_{source.name}")
                 .start()
             )
+        for query in queries:
             query.awaitTermination()
         if self.bronze:
             # partitions were added by path; make them visible through the catalog tables

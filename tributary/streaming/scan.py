@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.functions.text import file_base_name
-from tributary.sources.csv_files import assemble, read_headers, scan_landed
+from tributary.sources.csv_files import assemble, number_lines, scan_landed, split_headers
 from tributary.streaming.lake import Lake, read_partitioned, write_batch_once
 
 
 def read_landed(spark: SparkSession, source_dir: str, columns: Sequence[str]) -> DataFrame:
     """Batch read of every CSV file below ``source_dir`` (``<day>/<file>.csv``): ``columns``
     as text (NULL where a file lacks one) and ``file_path``."""
-    scanned = scan_landed(spark, f"{source_dir.rstrip('/')}/*/*.csv")
-    return assemble(scanned, read_headers(scanned.select("__path"), "__path"), columns)
+    rows, headers = split_headers(scan_landed(spark, f"{source_dir.rstrip('/')}/*/*.csv"))
+    return assemble(rows, headers, columns)
 
 
 def scan_stream(
@@ -31,10 +31,10 @@ def scan_stream(
     table = lake.table("scan", source_system)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        batch = number_lines(batch).persist()
         try:
-            headers = F.broadcast(read_headers(batch.select("__path"), "__path"))
-            rows = assemble(batch, headers, columns).select(
+            data, headers = split_headers(batch)
+            rows = assemble(data, F.broadcast(headers), columns).select(
                 file_base_name("file_path").alias("file_name"), *columns,
                 F.lit(source_system).alias("source_system"), F.lit(batch_id).cast("bigint").alias("batch_id"),
             )

@@ -62,11 +62,13 @@ def expect_references(canonical: DataFrame, silver: Silver) -> DataFrame:
 def quarantine(canonical: DataFrame, clock: dt.datetime | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
     """Rows failing each silver table's rules, one row per (row, table), with reasons and JSON.
 
-    Exact copies within a file count once. Every table's check is evaluated in one pass
-    (an ``inline`` over a five-element array), so the input is read once. ``carry`` names
-    columns passed through unchanged (e.g. the batch a row came in).
+    Exact copies within a file count once (a plain ``distinct`` over the compared columns:
+    hash aggregation with map-side combining). Every table's check is evaluated in one pass
+    (an ``inline`` over a five-element array), and the JSON of the raw row is built only for
+    rejected rows. ``carry`` names columns passed through unchanged; they must be constant
+    within a file (e.g. the batch a file came in).
     """
-    rows = distinct_in_file(canonical)
+    rows = canonical.select(*CANONICAL_COLUMNS, "source_system", "file_name", *carry).distinct()
     rules = all_rules()
     checks = []
     for table, (id_col, names) in SILVER_TABLE_RULES.items():
@@ -77,13 +79,14 @@ def quarantine(canonical: DataFrame, clock: dt.datetime | None = None, carry: tu
                 failed_rules({n: rules[n] for n in names}).alias("failed"),
             )
         )
+    exploded = rows.select(*CANONICAL_COLUMNS, "source_system", *carry, F.inline(F.array(*checks)))
+    rejected = exploded.where(F.size("failed") > 0)
     raw = F.to_json(F.struct(*[F.col(c) for c in CANONICAL_COLUMNS]), {"ignoreNullFields": "false"})
-    exploded = rows.select("source_system", *carry, raw.alias("raw_data"), F.inline(F.array(*checks)))
-    return exploded.where(F.size("failed") > 0).select(
+    return rejected.select(
         "source_system", "rejected_from_table", "bad_record_id",
         run_clock(clock).alias("rejected_timestamp"),
         F.array_join("failed", ", ").alias("error_reason"),
-        "raw_data", *carry,
+        raw.alias("raw_data"), *carry,
     )
 
 

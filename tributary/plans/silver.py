@@ -128,9 +128,7 @@ class Silver:
             "owner_id": F.col("owner_id"),
         }
         cur = latest_per_key(rows, ["source_system", "pet_id"], payload)
-        linked = link_key(
-            cur, surrogate_key("source_system", "owner_id"), self.owner_master, "owner_key", "owner_key"
-        )
+        linked = link_key(cur, surrogate_key("source_system", "owner_id"), self.owner_keys, "owner_key", "owner_key")
         return linked.select(
             surrogate_key("source_system", "pet_id").alias("pet_key"),
             "pet_id", "pet_name", "species", "breed", "gender", "birth_date", "weight_kg",
@@ -175,6 +173,26 @@ class Silver:
             & _rule("hospital_exists")
         )
 
+    @cached_property
+    def pet_keys(self) -> DataFrame:
+        """Keys of pet_master, computed without its aggregation or owner link."""
+        return (
+            self.rows.where(_rule("pet_id_not_null") & _rule("pet_name_not_null"))
+            .select("source_system", "pet_id")
+            .distinct()
+            .select(surrogate_key("source_system", "pet_id").alias("pet_key"))
+        )
+
+    @cached_property
+    def owner_keys(self) -> DataFrame:
+        """Keys of owner_master, computed without its aggregation."""
+        return (
+            self.rows.where(_rule("owner_id_not_null") & _rule("owner_email_valid"))
+            .select("source_system", "owner_id")
+            .distinct()
+            .select(surrogate_key("source_system", "owner_id").alias("owner_key"))
+        )
+
     @cached_property
     def visit_keys(self) -> DataFrame:
         """Keys of visit_fact, computed without the fact's joins."""
@@ -198,7 +216,7 @@ class Silver:
             "diagnosis_description": F.col("diagnosis_description"),
         }
         cur = latest_per_key(self._visit_rows(), ["source_system", "visit_id"], payload)
-        linked = link_key(cur, surrogate_key("source_system", "pet_id"), self.pet_master, "pet_key", "pet_key")
+        linked = link_key(cur, surrogate_key("source_system", "pet_id"), self.pet_keys, "pet_key", "pet_key")
         return linked.select(
             surrogate_key("source_system", "visit_id").alias("visit_key"),
             "visit_id", "visit_date", "pet_key",

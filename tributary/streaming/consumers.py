@@ -55,9 +55,12 @@ def idempotent_append_consumer():
             F.min_by(F.struct(*CANONICAL_COLUMNS, "file_name"), F.struct("__day", "file_name")).alias("__r")
         ).select("source_system", "content_hash", "__r.*")
         spark = wide.sparkSession
-        if path_exists(spark, path):
-            seen = read_partitioned(spark, path).select("source_system", "content_hash")
-            first = first.join(seen, ["source_system", "content_hash"], "left_anti")
+        # content keys include the source, so only this source's partitions can hold a match;
+        # they are written by this source's stream alone, one batch after another
+        own = f"{path}/source_system={source.source_system}"
+        if path_exists(spark, own):
+            seen = spark.read.parquet(own).select("content_hash")
+            first = first.join(seen, ["content_hash"], "left_anti")
         write_batch_once(first.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path, source.source_system, batch_id)
 
     return consume

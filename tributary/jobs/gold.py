@@ -87,3 +87,8 @@ def owner_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 def visit_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily visit forecast per hospital for the next four weeks."""
     return analytics.visit_volume_forecast(silver_of(spark, tables_dir))
+
+
+def denormalize_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One wide row per visit rebuilt from the silver model."""
+    return gold.denormalize_export(silver_of(spark, tables_dir))

@@ -350,3 +350,53 @@ def gold_marts(silver: Silver, holidays: DataFrame | None = None, clock: dt.date
         "pet_retention_cohorts": pet_retention_cohorts(silver, clock),
         "outstanding_receivables": outstanding_receivables(silver, DEFAULT_AS_OF, clock),
     }
+
+
+def denormalize_export(silver: Silver) -> DataFrame:
+    """One wide row per visit_fact row, rebuilt from the silver model by surrogate keys.
+
+    Pet, owner (through the pet), doctor, hospital, and the visit's treatment and invoice are
+    attached with left joins, so a missing match gives NULLs and never drops the visit. A
+    visit with several treatments or invoices takes the one with the greatest id.
+    """
+    v = silver.visit_fact.select("visit_key", "visit_id", "visit_date", "pet_key", "doctor_key", "hospital_key", "source_system")
+    pets = silver.pet_master.select("pet_key", "pet_id", "pet_name", "species", "owner_key")
+    owners = silver.owner_master.select(
+        "owner_key", "owner_id", full_name("first_name", "last_name").alias("owner_name")
+    )
+    doctors = silver.doctor_master.select("doctor_key", "doctor_id", "doctor_name")
+    hospitals = silver.hospital_master.select("hospital_key", "hospital_id", "hospital_name")
+    meds = silver.medication_master.select("medication_key", "medication_name")
+    treatments = (
+        silver.treatment_fact.where(F.col("visit_key").isNotNull())
+        .join(meds, "medication_key", "left")
+        .groupBy("visit_key")
+        .agg(F.max_by(F.struct("treatment_id", "treatment_name", "medication_name"), F.col("treatment_id")).alias("t"))
+        .select("visit_key", "t.*")
+    )
+    invoices = (
+        silver.invoice_fact.where(F.col("visit_key").isNotNull())
+        .groupBy("visit_key")
+        .agg(
+            F.max_by(
+                F.struct("invoice_id", "invoice_amount", "tax_amount", "discount_amount", "payment_status"),
+                F.col("invoice_id"),
+            ).alias("i")
+        )
+        .select("visit_key", "i.*")
+    )
+    out = (
+        v.join(pets, "pet_key", "left")
+        .join(owners, "owner_key", "left")
+        .join(doctors, "doctor_key", "left")
+        .join(hospitals, "hospital_key", "left")
+        .join(treatments, "visit_key", "left")
+        .join(invoices, "visit_key", "left")
+    )
+    return out.select(
+        "source_system", "visit_id", "visit_date", "hospital_id", "hospital_name", "pet_id", "pet_name", "species",
+        "owner_id", "owner_name", "doctor_id", "doctor_name", "treatment_id", "treatment_name", "medication_name",
+        "invoice_id", _money(F.col("invoice_amount")).alias("invoice_amount"),
+        _money(F.col("tax_amount")).alias("tax_amount"), _money(F.col("discount_amount")).alias("discount_amount"),
+        "payment_status",
+    )

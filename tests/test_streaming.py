@@ -93,3 +93,28 @@ def test_named_unknown_or_disabled_source_is_an_error(spark, tables_dir):
     with pytest.raises(ValueError):
         enabled_sources(t.registry, ["hospital_f"])
     assert [s.name for s in enabled_sources(t.registry, ["hospital_b"])] == ["hospital_b"]
+
+
+def test_incremental_silver_equals_full_recompute(spark, tables_dir):
+    from tributary.plans.silver import SILVER_TABLES, Silver
+    from tributary.streaming import refresh
+    from tributary.streaming.lake import read_current
+
+    t = Tables(spark, tables_dir)
+    root = tempfile.mkdtemp(prefix="land-", dir="/tmp")
+    lake = Lake(tempfile.mkdtemp(prefix="lake-", dir="/tmp"))
+    days = F.regexp_extract("landing_file", r"/(\d{4}-\d{2}-\d{2})/", 1)
+    stream = IngestStream(spark, root, lake, t.registry, t.dialect, bronze=False)
+    cats = t.table("treatment_categories")
+    # the later half lands first, so older versions arrive after newer ones
+    for part in (days >= "2025-03-01", days < "2025-03-01"):
+        for name in t.export_names():
+            write_landing_files(t.export(name).where(part), root).collect()
+        stream.run()
+        refresh.silver_refresh(spark, lake, cats)
+    refresh.silver_refresh(spark, lake, cats)  # unchanged input: nothing new
+    full = Silver(canonical_rows(t), cats)
+    for name in SILVER_TABLES:
+        got = read_current(spark, lake.table("silver", name))
+        want = full.table(name)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0, name

@@ -13,6 +13,8 @@ map partition instead of one oversized sort partition.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -78,27 +80,22 @@ def _rule(name: str) -> Column:
     return {**row_rules(), **presence_rules()}[name]
 
 
-class Silver:
-    """The silver tables of one set of canonical rows, built lazily and shared by the marts."""
+@dataclass(frozen=True)
+class Core:
+    """The per-key part of a silver table: which rows pass, the business id, and the values
+    taken from the latest passing row. Links to other tables are added afterwards."""
 
-    def __init__(self, canonical: DataFrame, categories: DataFrame | None = None):
-        self.rows = typed_rows(canonical)
-        self.categories = categories
+    id_col: str
+    passes: Callable[[], Column]
+    payload: Callable[[], dict[str, Column]]
 
-    # -- dimensions -------------------------------------------------------------------
-    @cached_property
-    def hospital_master(self) -> DataFrame:
-        rows = self.rows.where(F.col("hospital_id").isNotNull())
-        cur = latest_per_key(rows, ["source_system", "hospital_id"], {"hospital_name": F.col("hospital_name")})
-        return cur.select(
-            surrogate_key("source_system", "hospital_id").alias("hospital_key"),
-            "hospital_id", "hospital_name", "source_system", "created_at", "updated_at",
-        )
 
-    @cached_property
-    def owner_master(self) -> DataFrame:
-        rows = self.rows.where(_rule("owner_id_not_null") & _rule("owner_email_valid"))
-        payload = {
+CORES: dict[str, Core] = {
+    "hospital_master": Core("hospital_id", lambda: F.col("hospital_id").isNotNull(), lambda: {"hospital_name": F.col("hospital_name")}),
+    "owner_master": Core(
+        "owner_id",
+        lambda: _rule("owner_id_not_null") & _rule("owner_email_valid"),
+        lambda: {
             "first_name": F.col("owner_first_name"),
             "last_name": F.col("owner_last_name"),
             "phone": F.col("owner_phone"),
@@ -106,18 +103,12 @@ class Silver:
             "address": F.col("owner_address"),
             "city": F.col("owner_city"),
             "state": F.col("owner_state"),
-        }
-        cur = latest_per_key(rows, ["source_system", "owner_id"], payload)
-        return cur.select(
-            surrogate_key("source_system", "owner_id").alias("owner_key"),
-            "owner_id", *payload, F.lit(None).cast("string").alias("zip_code"),
-            "source_system", "created_at", "updated_at",
-        )
-
-    @cached_property
-    def pet_master(self) -> DataFrame:
-        rows = self.rows.where(_rule("pet_id_not_null") & _rule("pet_name_not_null"))
-        payload = {
+        },
+    ),
+    "pet_master": Core(
+        "pet_id",
+        lambda: _rule("pet_id_not_null") & _rule("pet_name_not_null"),
+        lambda: {
             "pet_name": F.col("pet_name"),
             "species": F.col("species"),
             "breed": F.col("breed"),
@@ -126,8 +117,149 @@ class Silver:
             "weight_kg": parse_decimal("weight_kg", 5, 2),
             "microchip_number": F.col("microchip_number"),
             "owner_id": F.col("owner_id"),
-        }
-        cur = latest_per_key(rows, ["source_system", "pet_id"], payload)
+        },
+    ),
+    "doctor_master": Core(
+        "doctor_id",
+        lambda: F.col("doctor_id").isNotNull(),
+        lambda: {
+            "first": F.col("doctor_first_name"),
+            "last": F.col("doctor_last_name"),
+            "legacy": F.col("physician_name"),
+            "specialization": F.col("doctor_specialization"),
+        },
+    ),
+    "medication_master": Core("medication_name", lambda: F.col("medication_name").isNotNull(), lambda: {}),
+    "visit_fact": Core(
+        "visit_id",
+        lambda: F.col("visit_id").isNotNull() & _rule("visit_date_not_null") & _rule("doctor_exists") & _rule("hospital_exists"),
+        lambda: {
+            "visit_date": parse_date("visit_date"),
+            "pet_id": F.col("pet_id"),
+            "doctor_id": F.col("doctor_id"),
+            "hospital_id": F.col("hospital_id"),
+            "appointment_type": F.col("appointment_type"),
+            "visit_reason": F.col("visit_reason"),
+            "diagnosis_code": F.col("diagnosis_code"),
+            "diagnosis_description": F.col("diagnosis_description"),
+        },
+    ),
+    "treatment_fact": Core(
+        "treatment_id",
+        lambda: F.col("treatment_id").isNotNull() & _rule("medication_exists"),
+        lambda: {
+            "visit_id": F.col("visit_id"),
+            "medication_name": F.col("medication_name"),
+            "treatment_name": F.col("treatment_name"),
+            "dosage": F.col("dosage"),
+        },
+    ),
+    "invoice_fact": Core(
+        "invoice_id",
+        lambda: F.col("invoice_id").isNotNull() & _rule("invoice_amount_positive"),
+        lambda: {
+            "visit_id": F.col("visit_id"),
+            "invoice_amount": parse_decimal("invoice_amount", 10, 2),
+            "tax_amount": parse_decimal("tax_amount", 10, 2),
+            "discount_amount": parse_decimal("discount_amount", 10, 2),
+            "payment_method": F.col("payment_method"),
+            "payment_status": F.col("payment_status"),
+        },
+    ),
+}
+
+
+def build_core(rows: DataFrame, name: str) -> DataFrame:
+    """One silver table's per-key rows from typed canonical rows (rules before versions)."""
+    spec = CORES[name]
+    passing = rows.where(spec.passes())
+    keys = ["source_system", spec.id_col]
+    payload = spec.payload()
+    if not payload:
+        return passing.groupBy(*keys).agg(
+            F.min("created_ts").alias("created_at"), F.max("updated_ts").alias("updated_at")
+        )
+    return latest_per_key(passing, keys, payload)
+
+
+def refresh_cores(cores: dict[str, DataFrame], all_rows: DataFrame, new_rows: DataFrame) -> dict[str, DataFrame]:
+    """Incremental refresh: rebuild only the keys that new rows touch.
+
+    For each table, the keys present in ``new_rows`` are rebuilt from every retained row of
+    those keys (so a late, older version cannot displace a newer one, and an earlier passing
+    version survives a failing later one); all other keys keep their stored rows. The result
+    equals :func:`build_core` over all rows.
+    """
+    out = {}
+    for name, spec in CORES.items():
+        keys = ["source_system", spec.id_col]
+        touched = new_rows.where(F.col(spec.id_col).isNotNull()).select(*keys).distinct()
+        rebuilt = build_core(all_rows.join(touched, keys, "left_semi"), name)
+        kept = cores[name].join(touched, keys, "left_anti")
+        out[name] = kept.unionByName(rebuilt)
+    return out
+
+
+def _key_set(core: DataFrame, id_col: str, name: str) -> DataFrame:
+    return core.select(surrogate_key("source_system", id_col).alias(name))
+
+
+class Silver:
+    """The silver tables of one set of canonical rows, built lazily and shared by the marts.
+
+    ``cores`` may supply stored per-key rows (e.g. from an incremental refresh); otherwise they
+    are built from ``canonical``. Links between tables are always recomputed from the cores
+    with joins on BIGINT keys, so a newly arrived owner links pets that came earlier.
+    """
+
+    def __init__(self, canonical: DataFrame | None = None, categories: DataFrame | None = None,
+                 cores: dict[str, DataFrame] | None = None):
+        self.rows = typed_rows(canonical) if canonical is not None else None
+        self.categories = categories
+        self._cores = dict(cores or {})
+
+    def core(self, name: str) -> DataFrame:
+        if name not in self._cores:
+            if self.rows is None:
+                raise ValueError(f"no rows or stored core for {name}")
+            self._cores[name] = build_core(self.rows, name)
+        return self._cores[name]
+
+    def cores(self) -> dict[str, DataFrame]:
+        return {name: self.core(name) for name in CORES}
+
+    # -- key sets used for links ------------------------------------------------------
+    @cached_property
+    def owner_keys(self) -> DataFrame:
+        return _key_set(self.core("owner_master"), "owner_id", "owner_key")
+
+    @cached_property
+    def pet_keys(self) -> DataFrame:
+        return _key_set(self.core("pet_master"), "pet_id", "pet_key")
+
+    @cached_property
+    def visit_keys(self) -> DataFrame:
+        return _key_set(self.core("visit_fact"), "visit_id", "visit_key")
+
+    # -- dimensions -------------------------------------------------------------------
+    @cached_property
+    def hospital_master(self) -> DataFrame:
+        return self.core("hospital_master").select(
+            surrogate_key("source_system", "hospital_id").alias("hospital_key"),
+            "hospital_id", "hospital_name", "source_system", "created_at", "updated_at",
+        )
+
+    @cached_property
+    def owner_master(self) -> DataFrame:
+        return self.core("owner_master").select(
+            surrogate_key("source_system", "owner_id").alias("owner_key"),
+            "owner_id", "first_name", "last_name", "phone", "email", "address", "city", "state",
+            F.lit(None).cast("string").alias("zip_code"), "source_system", "created_at", "updated_at",
+        )
+
+    @cached_property
+    def pet_master(self) -> DataFrame:
+        cur = self.core("pet_master")
         linked = link_key(cur, surrogate_key("source_system", "owner_id"), self.owner_keys, "owner_key", "owner_key")
         return linked.select(
             surrogate_key("source_system", "pet_id").alias("pet_key"),
@@ -137,15 +269,7 @@ class Silver:
 
     @cached_property
     def doctor_master(self) -> DataFrame:
-        rows = self.rows.where(F.col("doctor_id").isNotNull())
-        payload = {
-            "first": F.col("doctor_first_name"),
-            "last": F.col("doctor_last_name"),
-            "legacy": F.col("physician_name"),
-            "specialization": F.col("doctor_specialization"),
-        }
-        cur = latest_per_key(rows, ["source_system", "doctor_id"], payload)
-        return cur.select(
+        return self.core("doctor_master").select(
             surrogate_key("source_system", "doctor_id").alias("doctor_key"),
             "doctor_id",
             F.coalesce(full_name("first", "last"), F.col("legacy")).alias("doctor_name"),
@@ -154,68 +278,16 @@ class Silver:
 
     @cached_property
     def medication_master(self) -> DataFrame:
-        rows = self.rows.where(F.col("medication_name").isNotNull())
-        agg = rows.groupBy("source_system", "medication_name").agg(
-            F.min("created_ts").alias("created_at"), F.max("updated_ts").alias("updated_at")
-        )
-        return agg.select(
+        return self.core("medication_master").select(
             surrogate_key("source_system", "medication_name").alias("medication_key"),
             F.col("medication_name").alias("medication_id"),
             "medication_name", "source_system", "created_at", "updated_at",
         )
 
     # -- facts ------------------------------------------------------------------------
-    def _visit_rows(self) -> DataFrame:
-        return self.rows.where(
-            F.col("visit_id").isNotNull()
-            & _rule("visit_date_not_null")
-            & _rule("doctor_exists")
-            & _rule("hospital_exists")
-        )
-
-    @cached_property
-    def pet_keys(self) -> DataFrame:
-        """Keys of pet_master, computed without its aggregation or owner link."""
-        return (
-            self.rows.where(_rule("pet_id_not_null") & _rule("pet_name_not_null"))
-            .select("source_system", "pet_id")
-            .distinct()
-            .select(surrogate_key("source_system", "pet_id").alias("pet_key"))
-        )
-
-    @cached_property
-    def owner_keys(self) -> DataFrame:
-        """Keys of owner_master, computed without its aggregation."""
-        return (
-            self.rows.where(_rule("owner_id_not_null") & _rule("owner_email_valid"))
-            .select("source_system", "owner_id")
-            .distinct()
-            .select(surrogate_key("source_system", "owner_id").alias("owner_key"))
-        )
-
-    @cached_property
-    def visit_keys(self) -> DataFrame:
-        """Keys of visit_fact, computed without the fact's joins."""
-        return (
-            self._visit_rows()
-            .select("source_system", "visit_id")
-            .distinct()
-            .select(surrogate_key("source_system", "visit_id").alias("visit_key"))
-        )
-
     @cached_property
     def visit_fact(self) -> DataFrame:
-        payload = {
-            "visit_date": parse_date("visit_date"),
-            "pet_id": F.col("pet_id"),
-            "doctor_id": F.col("doctor_id"),
-            "hospital_id": F.col("hospital_id"),
-            "appointment_type": F.col("appointment_type"),
-            "visit_reason": F.col("visit_reason"),
-            "diagnosis_code": F.col("diagnosis_code"),
-            "diagnosis_description": F.col("diagnosis_description"),
-        }
-        cur = latest_per_key(self._visit_rows(), ["source_system", "visit_id"], payload)
+        cur = self.core("visit_fact")
         linked = link_key(cur, surrogate_key("source_system", "pet_id"), self.pet_keys, "pet_key", "pet_key")
         return linked.select(
             surrogate_key("source_system", "visit_id").alias("visit_key"),
@@ -228,19 +300,13 @@ class Silver:
 
     @cached_property
     def treatment_fact(self) -> DataFrame:
-        rows = self.rows.where(F.col("treatment_id").isNotNull() & _rule("medication_exists"))
-        payload = {
-            "visit_id": F.col("visit_id"),
-            "medication_name": F.col("medication_name"),
-            "treatment_name": F.col("treatment_name"),
-            "dosage": F.col("dosage"),
-        }
-        cur = latest_per_key(rows, ["source_system", "treatment_id"], payload)
+        cur = self.core("treatment_fact")
         linked = link_key(cur, surrogate_key("source_system", "visit_id"), self.visit_keys, "visit_key", "visit_key")
         if self.categories is not None:
-            cats = self.categories.select(
-                F.col("treatment_name").alias("cat_name"), F.col("treatment_category")
-            ).dropDuplicates(["cat_name"])
+            # one category per name (the lookup promises unique names; min keeps it total)
+            cats = self.categories.groupBy(F.col("treatment_name").alias("cat_name")).agg(
+                F.min("treatment_category").alias("treatment_category")
+            )
             linked = linked.join(cats, F.col("treatment_name") == F.col("cat_name"), "left").drop("cat_name")
         else:
             linked = linked.withColumn("treatment_category", F.lit(None).cast("string"))
@@ -254,16 +320,7 @@ class Silver:
 
     @cached_property
     def invoice_fact(self) -> DataFrame:
-        rows = self.rows.where(F.col("invoice_id").isNotNull() & _rule("invoice_amount_positive"))
-        payload = {
-            "visit_id": F.col("visit_id"),
-            "invoice_amount": parse_decimal("invoice_amount", 10, 2),
-            "tax_amount": parse_decimal("tax_amount", 10, 2),
-            "discount_amount": parse_decimal("discount_amount", 10, 2),
-            "payment_method": F.col("payment_method"),
-            "payment_status": F.col("payment_status"),
-        }
-        cur = latest_per_key(rows, ["source_system", "invoice_id"], payload)
+        cur = self.core("invoice_fact")
         linked = link_key(cur, surrogate_key("source_system", "visit_id"), self.visit_keys, "visit_key", "visit_key")
         return linked.select(
             surrogate_key("source_system", "invoice_id").alias("invoice_key"),

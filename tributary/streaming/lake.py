@@ -111,7 +111,7 @@ def publish_version(df: DataFrame, table_path: str, version: str) -> str:
     """Write ``df`` to a new version folder and point the table at it."""
     spark = df.sparkSession
     target = f"{table_path}/v={version}"
-    if not path_exists(spark, target):
+    if not path_exists(spark, f"{target}/_SUCCESS"):  # a failed attempt leaves no marker
         df.write.mode("overwrite").parquet(target)
     write_text(spark, f"{table_path}/_current", json.dumps({"version": version, "path": target}))
     return target

@@ -118,3 +118,23 @@ def test_incremental_silver_equals_full_recompute(spark, tables_dir):
         got = read_current(spark, lake.table("silver", name))
         want = full.table(name)
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0, name
+
+
+def test_streaming_daily_revenue_with_late_files_equals_batch(spark, tables_dir):
+    from tributary.plans.silver import Silver
+    from tributary.streaming.revenue import daily_revenue, daily_revenue_stream
+
+    t = Tables(spark, tables_dir)
+    root = tempfile.mkdtemp(prefix="land-", dir="/tmp")
+    lake = Lake(tempfile.mkdtemp(prefix="lake-", dir="/tmp"))
+    days = F.regexp_extract("landing_file", r"/(\d{4}-\d{2}-\d{2})/", 1)
+    stream = IngestStream(spark, root, lake, t.registry, t.dialect, bronze=False)
+    for part in (days >= "2025-03-01", days < "2025-03-01"):  # older files land late
+        for name in t.export_names():
+            write_landing_files(t.export(name).where(part), root).collect()
+        stream.run()
+        daily_revenue_stream(spark, lake)
+    got = daily_revenue_stream(spark, lake)
+    full = Silver(canonical_rows(t))
+    want = daily_revenue(full.core("visit_fact"), full.core("invoice_fact"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

@@ -188,10 +188,12 @@ def refresh_cores(cores: dict[str, DataFrame], all_rows: DataFrame, new_rows: Da
     For each table, the keys present in ``new_rows`` are rebuilt from every retained row of
     those keys (so a late, older version cannot displace a newer one, and an earlier passing
     version survives a failing later one); all other keys keep their stored rows. The result
-    equals :func:`build_core` over all rows.
+    equals :func:`build_core` over all rows. Tables absent from ``cores`` are skipped.
     """
     out = {}
     for name, spec in CORES.items():
+        if cores.get(name) is None:
+            continue
         keys = ["source_system", spec.id_col]
         touched = new_rows.where(F.col(spec.id_col).isNotNull()).select(*keys).distinct()
         rebuilt = build_core(all_rows.join(touched, keys, "left_semi"), name)

@@ -77,9 +77,12 @@ class IngestStream:
     def _register_bronze(self) -> None:
         for table in BRONZE_TABLES:
             path = self.lake.table("bronze", table)
-            if table in {t.name for t in self.spark.catalog.listTables()}:
-                self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-                continue
+            if self.spark.catalog.tableExists(table):
+                if _location(self.spark, table).rstrip("/").endswith(path.split(":", 1)[-1].rstrip("/")):
+                    continue
+                # the name points at another lake's folder: re-point the catalog entry (an
+                # external table, so dropping it removes no data)
+                self.spark.sql(f"DROP TABLE {table}")
             probe = self._bronze_probe(table)
             register_table(self.spark, table, probe, path, BRONZE_COMMENTS[table], {"quality": "bronze"})
 
@@ -92,6 +95,7 @@ class IngestStream:
         lake = self.lake
 
         def run(batch: DataFrame, batch_id: int) -> None:
+            self._wrote = True
             batch = number_lines(batch).persist()
             try:
                 wide = canonical_batch(batch, source, mapping, batch_id, self.landing_root).persist()
@@ -114,6 +118,7 @@ class IngestStream:
     def run(self) -> list[str]:
         """Take every file landed so far (``availableNow``) for each enabled source."""
         chosen: list[Source] = enabled_sources(self.registry, self.sources)
+        self._wrote = False
         maps = dialect_maps(self.dialect)
         if self.bronze:
             self._register_bronze()
@@ -134,13 +139,18 @@ class IngestStream:
             )
         for query in queries:
             query.awaitTermination()
-        if self.bronze:
+        if self.bronze and self._wrote:
             # partitions were added by path; make them visible through the catalog tables
             for table in BRONZE_TABLES:
                 self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
         return [s.source_system for s in chosen]
 
 
+def _location(spark: SparkSession, table: str) -> str:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").collect()
+    return rows[0]["data_type"] if rows else ""
+
+
 def read_hub(spark: SparkSession, lake: Lake) -> DataFrame:
     """The wide hub table (empty with the right columns if nothing was ingested)."""
     from tributary.streaming.lake import path_exists, read_partitioned

@@ -53,3 +53,16 @@ def test_surrogate_key_matches_definition(spark):
     want = [int(hashlib.sha256(f"{s}|{x}".encode()).hexdigest()[:15], 16) for s, x in [("hospital_a", "H011_O1"), ("hospital_b", "Ünïcode")]]
     assert got == want
     assert df.select(surrogate_key("s", F.lit(None).cast("string"))).first()[0] is None
+
+
+def test_key_registry_finds_only_real_collisions(spark):
+    from tributary.plans.keys import extend_key_registry
+
+    schema = "entity string, source_system string, business_id string, surrogate long"
+    old = spark.createDataFrame([("pet", "s", "P1", 1), ("pet", "s", "P2", 2)], schema)
+    new = spark.createDataFrame([("pet", "s", "P1", 1), ("pet", "s", "P3", 3), ("pet", "t", "P9", 2)], schema)
+    full, clashes = extend_key_registry(old, new)
+    assert full.count() == 4
+    assert [r["business_id"] for r in clashes.collect()] == ["P9"]
+    _, none = extend_key_registry(None, old)
+    assert none.count() == 0

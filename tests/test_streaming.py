@@ -118,6 +118,11 @@ def test_incremental_silver_equals_full_recompute(spark, tables_dir):
         got = read_current(spark, lake.table("silver", name))
         want = full.table(name)
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0, name
+    from tributary.plans.history import owner_history
+
+    got = read_current(spark, lake.table("silver", "owner_master_history"))
+    want = owner_history(canonical_rows(t)).select(got.columns)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
 def test_streaming_daily_revenue_with_late_files_equals_batch(spark, tables_dir):

@@ -231,17 +231,27 @@ class Silver:
         return {name: self.core(name) for name in CORES}
 
     # -- key sets used for links ------------------------------------------------------
+    def key_set(self, name: str, key: str) -> DataFrame:
+        """Surrogate keys of one table. From stored cores when given; otherwise straight from
+        the passing rows (a hash-aggregated distinct), without the table's latest-version
+        aggregation."""
+        spec = CORES[name]
+        if name in self._cores or self.rows is None:
+            return _key_set(self.core(name), spec.id_col, key)
+        passing = self.rows.where(spec.passes()).select("source_system", spec.id_col).distinct()
+        return _key_set(passing, spec.id_col, key)
+
     @cached_property
     def owner_keys(self) -> DataFrame:
-        return _key_set(self.core("owner_master"), "owner_id", "owner_key")
+        return self.key_set("owner_master", "owner_key")
 
     @cached_property
     def pet_keys(self) -> DataFrame:
-        return _key_set(self.core("pet_master"), "pet_id", "pet_key")
+        return self.key_set("pet_master", "pet_key")
 
     @cached_property
     def visit_keys(self) -> DataFrame:
-        return _key_set(self.core("visit_fact"), "visit_id", "visit_key")
+        return self.key_set("visit_fact", "visit_key")
 
     # -- dimensions -------------------------------------------------------------------
     @cached_property

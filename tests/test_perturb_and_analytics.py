@@ -3,8 +3,6 @@
 import collections
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from tributary.operators.perturb import inject_defects, inject_duplicates
 from tributary.plans.analytics import connected_components, owner_links, visit_volume_forecast
 

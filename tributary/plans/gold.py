@@ -86,10 +86,6 @@ def _distinct_pets(visits: DataFrame, grain: list[str]) -> DataFrame:
     )
 
 
-def _stamp(df: DataFrame, refreshed_at: Column) -> DataFrame:
-    return df.withColumn("refreshed_at", refreshed_at)
-
-
 def daily_revenue_summary(silver: Silver, clock: dt.datetime | None = None) -> DataFrame:
     """Revenue, tax, discount, net, invoices and visits per visit date, hospital and doctor."""
     per_visit = invoices_per_visit(silver)

@@ -109,6 +109,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame, checkpoint_every: i
     session's checkpoint folder. Returns (owner_key, cluster_id).
     """
     labels = nodes.select("owner_key", F.col("owner_key").alias("label"))
+    previous = None
     for i in range(max_rounds):
         token_min = edges.join(labels, "owner_key").groupBy("token").agg(F.min("label").alias("tl"))
         via = edges.join(token_min, "token").groupBy("owner_key").agg(F.min("tl").alias("nl"))
@@ -119,7 +120,10 @@ def connected_components(edges: DataFrame, nodes: DataFrame, checkpoint_every: i
             new = new.checkpoint()
         else:
             new = new.persist()
-        changed = new.where(F.col("label") != F.col("old")).limit(1).count()
+        changed = new.where(F.col("label") != F.col("old")).count()  # materialises this round
+        if previous is not None:
+            previous.unpersist()
+        previous = new
         labels = new.select("owner_key", "label")
         if changed == 0:
             break

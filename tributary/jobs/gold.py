@@ -92,3 +92,8 @@ def visit_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 def denormalize_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One wide row per visit rebuilt from the silver model."""
     return gold.denormalize_export(silver_of(spark, tables_dir))
+
+
+def household_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spend and activity per household identity across clinics."""
+    return analytics.household_revenue(silver_of(spark, tables_dir))

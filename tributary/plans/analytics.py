@@ -173,3 +173,35 @@ def visit_volume_forecast(
         "hospital_key", "hospital_name", "forecast_date", F.col("weekday").cast("int"),
         F.col("forecast_visits").cast("double"), F.col("history_days").cast("bigint"),
     )
+
+
+def household_revenue(silver: Silver) -> DataFrame:
+    """Spend and activity per household identity (owners linked by email or phone across
+    clinics): owners, sources, pets, visits, counted invoices, revenue and visit span."""
+    from tributary.plans.gold import visits_with_invoices
+
+    clusters = owner_identity_clusters(silver.owner_master)
+    owners = clusters.groupBy("cluster_id").agg(
+        F.count(F.lit(1)).alias("owners"), F.countDistinct("source_system").alias("sources")
+    )
+    pets = silver.pet_master.select("pet_key", "owner_key").join(clusters.select("owner_key", "cluster_id"), "owner_key")
+    visits = visits_with_invoices(silver).join(pets.select("pet_key", "cluster_id"), "pet_key")
+    per_cluster = visits.groupBy("cluster_id").agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.sum("n_invoices").alias("invoice_count"),
+        F.sum("revenue").cast("decimal(18,2)").alias("total_revenue"),
+        (F.sum("revenue") - F.sum("discount")).cast("decimal(18,2)").alias("net_revenue"),
+        F.min("visit_date").alias("first_visit_date"),
+        F.max("visit_date").alias("last_visit_date"),
+    )
+    pet_counts = pets.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("pets"))
+    out = owners.join(pet_counts, "cluster_id", "left").join(per_cluster, "cluster_id", "left")
+    return out.select(
+        "cluster_id", F.col("owners").cast("bigint"), F.col("sources").cast("bigint"),
+        F.coalesce("pets", F.lit(0)).cast("bigint").alias("pets"),
+        F.coalesce("visits", F.lit(0)).cast("bigint").alias("visits"),
+        F.coalesce("invoice_count", F.lit(0)).cast("bigint").alias("invoice_count"),
+        F.coalesce("total_revenue", F.lit(0).cast("decimal(18,2)")).alias("total_revenue"),
+        F.coalesce("net_revenue", F.lit(0).cast("decimal(18,2)")).alias("net_revenue"),
+        "first_visit_date", "last_visit_date",
+    )

@@ -29,7 +29,7 @@ def row_rules() -> dict[str, Column]:
 
 
 def presence_rules() -> dict[str, Column]:
-    """Reference rules in their simplest form: the referenced id is present.
+    """Referential rules in their simplest form: the referenced id is present.
 
     Silver dimensions are built from the same canonical rows, holding every non-NULL id of
     their source, so within one build "exists in the dimension" equals "is non-NULL". The

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +16,10 @@ from pyspark.sql import functions as F
 
 #: Sequences' worth of tokens that a task gathers before it packs them.
 POOL = 256
-#: Words whose token ids a task remembers, and the longest such word.
-REMEMBERED, LONGEST = 400_000, 64
+#: Words whose token ids a Python worker remembers.
+REMEMBERED = 400_000
+#: A full stop or comma between a letter and a blank, which is always a token of its own.
+STOP = re.compile(r"(?<=[A-Za-z])([.,])(?= )")
 
 
 @dataclass(frozen=True)
@@ -37,33 +42,49 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self._forget()
-
-    def _forget(self) -> None:
         self.place: dict[str, int] = {}
         self.ids, self.used = np.zeros(1 << 20, np.uint32), 0
-        self.first, self.count = np.zeros(1 << 17, np.int64), np.zeros(1 << 17, np.int64)
+        self.first, self.count, self.uses = np.zeros((3, REMEMBERED * 2), np.int64)
+
+    def _forget(self) -> None:
+        """Keeps the words that were used again, if that frees half the room; else none."""
+        again = [w for w, k in self.place.items() if self.uses[k] > 1]
+        again = again if len(again) <= REMEMBERED // 2 else []
+        at = np.array([self.place[w] for w in again], np.int64)
+        first, count = self.first[at], self.count[at]
+        ends = np.cumsum(count)
+        kept = self.ids[np.repeat(first - ends + count, count) + np.arange(count.sum())]
+        self.place = dict(zip(again, range(len(again))))
+        self.used = len(kept)
+        self.ids[: self.used] = kept
+        self.uses[:] = 0
+        self.first[: len(at)], self.count[: len(at)] = ends - count, count
 
     def _learn(self, words: list[str]) -> None:
-        for at, found in zip(range(len(self.place), 1 << 62), self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-            ids = found.ids
-            while self.used + len(ids) > len(self.ids):
-                self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-            if at >= len(self.first):
-                self.first, self.count = (np.concatenate([x, np.zeros_like(x)]) for x in (self.first, self.count))
-            self.ids[self.used : self.used + len(ids)] = ids
-            self.first[at], self.count[at] = self.used, len(ids)
-            self.used += len(ids)
-        self.place.update(zip(words, range(len(self.place), 1 << 62)))
+        at = len(self.place)
+        if at + len(words) > len(self.first):
+            more = np.zeros((3, at + len(words)), np.int64)
+            self.first, self.count, self.uses = (np.concatenate(x) for x in zip((self.first, self.count, self.uses), more))
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        count = np.fromiter(map(len, found), np.int64, len(found))
+        end = self.used + int(count.sum())
+        while end > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
+        self.ids[self.used : end] = np.fromiter(chain.from_iterable(found), np.uint32, end - self.used)
+        self.first[at : at + len(found)] = self.used + np.cumsum(count) - count
+        self.count[at : at + len(found)] = count
+        self.place.update(zip(words, range(at, at + len(found))))
+        self.used = end
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
         if len(self.place) > REMEMBERED or self.used > 16 * REMEMBERED:
             self._forget()
-        split = [t.replace("\n", " ").split(" ") for t in texts]
+        split = [STOP.sub(r" \1", t.replace("\n", " ")).split(" ") for t in texts]
         words = [w for part in split for w in part]
         self._learn([w for w in dict.fromkeys(words) if w not in self.place])
         at = np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))
+        np.add.at(self.uses, at, 1)
         count = self.count[at]
         ends = np.cumsum(count)
         ids = self.ids[np.repeat(self.first[at] - ends + count, count) + np.arange(count.sum())]
@@ -71,6 +92,12 @@ class WordEncoder:
         return np.split(ids, ends[last[:-1] - 1]) if texts else []
 
 
+@lru_cache(1)
+def encoder_of(path: str) -> WordEncoder:
+    """The encoder that all tasks of a Python worker share, with the words it has met."""
+    return WordEncoder(path)
+
+
 @dataclass
 class Piece:
     """Tokens from ``start`` to ``end`` of an example, of which those from ``answer`` on bear loss."""
@@ -183,7 +210,7 @@ def pack(
         columns.append(F.coalesce(prompt, F.lit("")).alias("prompt"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = WordEncoder(tokenizer), Packer(limits)
+        encoder, packer = encoder_of(tokenizer), Packer(limits)
         examples: dict[int, tuple[int | None, np.ndarray]] = {}
         gathered, seen = 0, 0
         sequence_id = TaskContext.get().partitionId() << 36

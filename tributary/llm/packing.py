@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 #: Sequences' worth of tokens that a task gathers before it packs them.
 POOL = 256
 #: Words whose token ids a Python worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 900_000
 #: A full stop or comma between a letter and a blank, which is always a token of its own.
 STOP = re.compile(r"(?<=[A-Za-z])([.,])(?= )")
 
@@ -78,7 +78,7 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
-        if len(self.place) > REMEMBERED or self.used > 16 * REMEMBERED:
+        if len(self.place) > REMEMBERED or self.used > 8 * REMEMBERED:
             self._forget()
         split = [STOP.sub(r" \1", t.replace("\n", " ")).split(" ") for t in texts]
         words = [w for part in split for w in part]

@@ -161,7 +161,7 @@ class TreeModel:
     steps: tuple[float, float]
 
     def evidence(self, block: Block) -> float:
-        named = WORD_ODDS * (bool(block.words & MAIN_WORDS - {"body"}) - 2 * bool(block.words & OTHER_WORDS))
+        named = WORD_ODDS * (bool(block.words & MAIN_WORDS) - 2 * bool(block.words & OTHER_WORDS))
         return named + sum(self.odds.get(t, 0.0) for t in traits(block))
 
     def marginals(self, blocks: list[Block]) -> list[float]:

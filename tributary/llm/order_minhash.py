@@ -8,10 +8,10 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tributary.llm.tables import pin, same, text_key, text_or_empty
+from tributary.llm.tables import pin, same, small_side, text_key, text_or_empty
 
 #: Words in a shingle, shingles in a sketch, sketches of a document, and the least similarity.
 SHINGLE, ORDERED, SKETCHES, SIMILARITY = 5, 3, 20, 0.8
@@ -108,31 +108,54 @@ def sketched(texts: DataFrame) -> DataFrame:
     return texts.mapInPandas(run, "key binary, size int, sketches array<long>")
 
 
-def candidates(sketches: DataFrame) -> DataFrame:
+def shared_sketches(sketches: DataFrame) -> DataFrame:
+    """(sketch, key, size) of every sketch that at least two texts have: they form its bucket."""
+    rows = sketches.where("size > 0").select(F.explode("sketches").alias("sketch"), "key", "size")
+    return rows.join(rows.groupBy("sketch").count().where("count > 1"), "sketch", "left_semi")
+
+
+def candidates(shared: DataFrame, draws: list[Column]) -> DataFrame:
     """Pairs (a, b) to verify: each member of a bucket with each of the bucket's centres.
 
-    Texts that share a sketch form a bucket. Its centres are drawn by hashes of their own for
-    each bucket. Near copies meet in many buckets, and so are compared with many members of
-    their group, while a bucket of n texts costs a few times n pairs at most. Texts whose
-    lengths differ too much for the least similarity are left out.
+    ``shared`` has sketch, key, size and ``root``. The least of each draw is a centre, so a bucket
+    of n texts costs n pairs a draw. Left out are pairs that are linked already (same root) and
+    those whose lengths differ too much for the least similarity.
     """
-    rows = sketches.where("size > 0").select("key", "size", F.posexplode("sketches").alias("band", "sketch"))
-    draws = [F.min(F.struct(F.xxhash64(F.lit(k), "band", "key").alias("draw"), "key", "size")) for k in range(CENTRES)]
-    buckets = rows.groupBy("band", "sketch").agg(F.count("*").alias("n"), F.array(*draws).alias("centres")).where("n > 1")
-    centres = buckets.select("band", "sketch", F.array_distinct("centres").alias("centres"))
-    met = rows.join(centres, ["band", "sketch"]).select("key", "size", F.explode("centres").alias("centre"))
+    least = [F.min(F.struct(draw.alias("draw"), "key", "size", "root")) for draw in draws]
+    centres = shared.groupBy("sketch").agg(F.array_distinct(F.array(*least)).alias("centres"))
+    met = shared.join(centres, "sketch").select("key", "size", "root", F.explode("centres").alias("centre"))
     near = F.least("size", "centre.size") >= F.greatest("size", "centre.size") * SIMILARITY
     a, b = F.least("key", "centre.key"), F.greatest("key", "centre.key")
-    return met.where((F.col("key") != F.col("centre.key")) & near).select(a.alias("a"), b.alias("b")).distinct()
+    return met.where((F.col("root") != F.col("centre.root")) & near).select(a.alias("a"), b.alias("b")).distinct()
+
+
+def find_links(texts: DataFrame) -> DataFrame:
+    """Verified links (a, b) between near-duplicates of ``texts`` (key, text).
+
+    First each bucket has one centre, the same for buckets with like members; that links most of
+    a large group at few pairs. Then texts not linked yet meet four centres that every bucket
+    draws anew. Similar texts share about ten buckets of twenty, so two of them can only be
+    missed if neither is drawn in any, nor linked through others.
+    """
+    single = sketched(texts).groupBy("key").agg(F.first("size").alias("size"), F.first("sketches").alias("sketches"))
+    shared = pin(shared_sketches(pin(single)))
+    first = candidates(shared.withColumn("root", F.col("key")), [F.xxhash64("key")])
+    links = pin(verified(pin(first), texts))
+    roots = components(links)
+    linked = shared.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
+    again = candidates(pin(linked), [F.xxhash64(F.lit(k), "sketch", "key") for k in range(CENTRES)])
+    return links.unionByName(pin(verified(pin(again), texts)))
 
 
 def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs whose aligned similarity is at least 0.8. ``texts``: (key, text), keys unique."""
+    """The pairs whose aligned similarity is at least 0.8; only their texts are moved."""
 
     @F.pandas_udf("boolean")
     def alike(left: pd.Series, right: pd.Series) -> pd.Series:
         return pd.Series([similarity(different(x), different(y)) >= SIMILARITY for x, y in zip(left, right)], dtype=bool)
 
+    met = small_side(pin(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()))
+    texts = pin(texts.join(met, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text")))
     a = texts.select(F.col("key").alias("a"), F.col("text").alias("text_a"))
     b = texts.select(F.col("key").alias("b"), F.col("text").alias("text_b"))
     return pairs.join(a, "a").join(b, "b").where(alike("text_a", "text_b")).select("a", "b")
@@ -168,11 +191,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", order: str = "doc_id")
     """
     keyed = docs.select(F.struct("*").alias("row"), text_key(text).alias("key"), F.col(order).alias("place"))
     texts = docs.select(text_key(text).alias("key"), text_or_empty(text).alias("text"))
-    single = pin(sketched(texts).groupBy("key").agg(F.first("size").alias("size"), F.first("sketches").alias("sketches")))
-    pairs = pin(candidates(single))
-    met = pairs.select(F.col("a").alias("key")).union(pairs.select(F.col("b").alias("key"))).distinct()
-    involved = pin(texts.join(met, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text")))
-    roots = components(pin(verified(pairs, involved)))
+    roots = components(find_links(texts))
     return _classes(keyed, roots)
 
 

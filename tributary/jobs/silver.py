@@ -80,7 +80,7 @@ def quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-source row accounting of one visit_fact build."""
-    start = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    start = dt.datetime.now(dt.timezone.utc)
     return quality.run_metrics(canonical_rows(Tables(spark, tables_dir)), start)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -98,7 +100,7 @@ def owner_links(owners: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, checkpoint_every: int = 3, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame, checkpoint_every: int = 3) -> DataFrame:
     """Connected components of a node–token graph by min-label propagation.
 
     ``nodes`` has ``owner_key``; ``edges`` has (owner_key, token). Each round takes, per
@@ -110,7 +112,8 @@ def connected_components(edges: DataFrame, nodes: DataFrame, checkpoint_every: i
     """
     labels = nodes.select("owner_key", F.col("owner_key").alias("label"))
     previous = None
-    for i in range(max_rounds):
+    edges = edges.checkpoint()
+    for i in count():
         token_min = edges.join(labels, "owner_key").groupBy("token").agg(F.min("label").alias("tl"))
         via = edges.join(token_min, "token").groupBy("owner_key").agg(F.min("tl").alias("nl"))
         new = labels.join(via, "owner_key", "left").select(
@@ -127,8 +130,6 @@ def connected_components(edges: DataFrame, nodes: DataFrame, checkpoint_every: i
         labels = new.select("owner_key", "label")
         if changed == 0:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
     return labels.select("owner_key", F.col("label").alias("cluster_id"))
 
 
@@ -146,16 +147,17 @@ def visit_volume_forecast(
     """Forecast daily visits per hospital for the days after its last visit.
 
     Seasonal-naive with smoothing: the forecast for a day is the mean daily visit count on
-    the same weekday over the hospital's last ``history_weeks`` weeks of history (days
-    without visits count as zero). Output: hospital_key, hospital_name, forecast_date,
+    the same weekday over the hospital's last ``history_weeks`` weeks, from its first visit on
+    (days without visits count as zero). Weekdays that a new hospital hasn't seen yet get its
+    mean over all days. Output: hospital_key, hospital_name, forecast_date,
     weekday (1 = Monday), forecast_visits, and the number of past days averaged.
     """
     daily = silver.visit_fact.groupBy("hospital_key", "visit_date").agg(F.count(F.lit(1)).alias("n"))
-    last = daily.groupBy("hospital_key").agg(F.max("visit_date").alias("last_date"))
+    last = daily.groupBy("hospital_key").agg(F.max("visit_date").alias("last_date"), F.min("visit_date").alias("first_date"))
     # one row per hospital and calendar day of its history window (zero-visit days included)
     window_days = last.select(
         "hospital_key", "last_date",
-        F.explode(F.sequence(F.date_sub("last_date", history_weeks * 7 - 1), F.col("last_date"))).alias("visit_date"),
+        F.explode(F.sequence(F.greatest("first_date", F.date_sub("last_date", history_weeks * 7 - 1)), F.col("last_date"))).alias("visit_date"),
     )
     hist = window_days.join(daily, ["hospital_key", "visit_date"], "left").select(
         "hospital_key", (F.weekday("visit_date") + 1).alias("weekday"), F.coalesce("n", F.lit(0)).alias("n")
@@ -168,7 +170,9 @@ def visit_volume_forecast(
         F.explode(F.sequence(F.date_add("last_date", 1), F.date_add("last_date", horizon_days))).alias("forecast_date"),
     ).withColumn("weekday", F.weekday("forecast_date") + 1)
     h = silver.hospital_master.select("hospital_key", "hospital_name")
-    out = future.join(profile, ["hospital_key", "weekday"]).join(h, "hospital_key", "left")
+    overall = hist.groupBy("hospital_key").agg(F.avg("n").alias("mean_visits"))
+    out = future.join(profile, ["hospital_key", "weekday"], "left").join(overall, "hospital_key").join(h, "hospital_key", "left")
+    out = out.withColumn("forecast_visits", F.coalesce("forecast_visits", "mean_visits")).fillna({"history_days": 0})
     return out.select(
         "hospital_key", "hospital_name", "forecast_date", F.col("weekday").cast("int"),
         F.col("forecast_visits").cast("double"), F.col("history_days").cast("bigint"),

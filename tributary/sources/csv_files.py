@@ -28,9 +28,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 # Executors run this module's helpers without needing the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Positional width of the CSV scan: more than any export has columns.
-SCAN_WIDTH = 96
-POSITIONAL = StructType([StructField(f"_c{i}", StringType()) for i in range(SCAN_WIDTH)])
+# Positional width of the CSV scan. One more column is read, to notice a header that is wider.
+SCAN_WIDTH = 128
+POSITIONAL = StructType([StructField(f"_c{i}", StringType()) for i in range(SCAN_WIDTH + 1)])
 
 CSV_OPTIONS = {
     "header": "false",  # header lines are read as data and split off by file
@@ -40,6 +40,8 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
     "mode": "PERMISSIVE",
     "enforceSchema": "true",
+    "recursiveFileLookup": "true",  # files may lie at any depth below a source's folder
+    "pathGlobFilter": "*.csv",
 }
 
 
@@ -59,20 +61,30 @@ def _filesystem(uri: str):
 
 def split_headers(scanned: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split a positional scan (with ``__path`` and ``__line``) into data rows and a
-    (file_path, header) table holding each file's first line."""
+    (file_path, header) table holding each file's first line, empty cells included.
+
+    Fails on a header of more than ``SCAN_WIDTH`` columns, whose values would be lost."""
     values = F.array(*[F.col(f"_c{i}") for i in range(SCAN_WIDTH)])
     firsts = scanned.groupBy("__path").agg(
         F.min("__line").alias("__first"),
         F.min_by(values, F.col("__line")).alias("__cells"),
+        F.min_by(f"_c{SCAN_WIDTH}", F.col("__line")).alias("__beyond"),
     )
     headers = firsts.select(
         F.col("__path").alias("file_path"),
         F.col("__first"),
-        F.filter(F.col("__cells"), lambda c: c.isNotNull()).alias("header"),
+        F.when(F.col("__beyond").isNull(), F.col("__cells"))
+        .otherwise(F.raise_error(F.concat(F.lit(f"more than {SCAN_WIDTH} columns in "), "__path")).cast("array<string>"))
+        .alias("header"),
     )
     return scanned, headers
 
 
+def folder_glob(root: str, folder: str) -> str:
+    """A path that matches the folder itself, and nothing, without an error, if it is absent."""
+    return f"{root.rstrip('/')}/{{{folder.strip('/')}}}"
+
+
 def csv_reader(spark: SparkSession, streaming: bool = False, max_files: int | None = None):
     reader = spark.readStream if streaming else spark.read
     reader = reader.schema(POSITIONAL).options(**CSV_OPTIONS)
@@ -132,8 +144,11 @@ def _write_one(base: str, target: str, body: pd.DataFrame, cols: list[str]) -> t
     body[carried].to_csv(buf, index=False, lineterminator="\n", quoting=csv.QUOTE_MINIMAL)
     filesystem, path = _filesystem(f"{base}/{target}")
     filesystem.create_dir(path.rsplit("/", 1)[0], recursive=True)
-    with filesystem.open_output_stream(path) as f:
+    folder, name = path.rsplit("/", 1)
+    hidden = f"{folder}/_{name}.part"  # readers skip it, so they never see half a file
+    with filesystem.open_output_stream(hidden) as f:
         f.write(buf.getvalue().encode("utf-8"))
+    filesystem.move(hidden, path)
     return target, len(body), len(carried)
 
 

@@ -26,7 +26,7 @@ from tributary.functions.keys import content_hash
 from tributary.functions.text import file_base_name
 from tributary.plans.bronze import BRONZE_COMMENTS, BRONZE_TABLES, extract_entity, stamp_wide
 from tributary.plans.model import CANONICAL_COLUMNS, WIDE_COLUMNS
-from tributary.sources.csv_files import assemble, number_lines, scan_landed, split_headers
+from tributary.sources.csv_files import assemble, folder_glob, number_lines, scan_landed, split_headers
 from tributary.sources.registry import Source, dialect_maps, enabled_sources
 from tributary.streaming.lake import Lake, register_table, write_batch_once
 
@@ -127,7 +127,7 @@ class IngestStream:
         queries = []
         for source in chosen:
             scanned = scan_landed(
-                self.spark, f"{self.landing_root.rstrip('/')}/{source.path}/*/*.csv", streaming=True,
+                self.spark, folder_glob(self.landing_root, source.path), streaming=True,
                 max_files=self.max_files_per_trigger,
             )
             queries.append(

@@ -104,7 +104,8 @@ def read_partitioned(spark: SparkSession, table_path: str, schema: str | None =
     reader = spark.read
     if schema:
         reader = reader.schema(schema)
-    return reader.option("basePath", table_path).parquet(table_path)
+    found = reader.option("basePath", table_path).parquet(table_path)
+    return found.withColumn("batch_id", found["batch_id"].cast("bigint")) if "batch_id" in found.columns else found
 
 
 def publish_version(df: DataFrame, table_path: str, version: str) -> str:

@@ -8,14 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.functions.text import file_base_name
-from tributary.sources.csv_files import assemble, number_lines, scan_landed, split_headers
+from tributary.sources.csv_files import assemble, folder_glob, number_lines, scan_landed, split_headers
 from tributary.streaming.lake import Lake, read_partitioned, write_batch_once
 
 
+def _files_of(source_dir: str) -> str:
+    return folder_glob(*source_dir.rstrip("/").rsplit("/", 1))
+
+
 def read_landed(spark: SparkSession, source_dir: str, columns: Sequence[str]) -> DataFrame:
-    """Batch read of every CSV file below ``source_dir`` (``<day>/<file>.csv``): ``columns``
+    """Batch read of every CSV file below ``source_dir`` at any depth: ``columns``
     as text (NULL where a file lacks one) and ``file_path``."""
-    rows, headers = split_headers(scan_landed(spark, f"{source_dir.rstrip('/')}/*/*.csv"))
+    rows, headers = split_headers(scan_landed(spark, _files_of(source_dir)))
     return assemble(rows, headers, columns)
 
 
@@ -42,7 +46,7 @@ def scan_stream(
         finally:
             batch.unpersist()
 
-    stream = scan_landed(spark, f"{source_dir.rstrip('/')}/*/*.csv", streaming=True, max_files=max_files)
+    stream = scan_landed(spark, _files_of(source_dir), streaming=True, max_files=max_files)
     query = (
         stream.writeStream.foreachBatch(handle)
         .option("checkpointLocation", lake.checkpoint("scan", source_system))

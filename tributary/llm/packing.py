@@ -6,7 +6,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 #: Sequences' worth of tokens that a task gathers before it packs them.
 POOL = 256
 #: Words whose token ids a Python worker remembers.
-REMEMBERED = 900_000
-#: A full stop or comma between a letter and a blank, which is always a token of its own.
-STOP = re.compile(r"(?<=[A-Za-z])([.,])(?= )")
+REMEMBERED = 400_000
+#: Marks between a Latin letter or digit and a blank, which are always tokens of their own.
+MARKS = re.compile(r"[!-/:-@[-`{-~](?<=[0-9A-Za-zÀ-ÖØ-öø-ÿ].)[!-/:-@[-`{-~]*(?= )")
 
 
 @dataclass(frozen=True)
@@ -32,7 +32,7 @@ class Limits:
 
 
 class WordEncoder:
-    """Token ids of texts, for tokenizers that drop white space.
+    """Token ids of texts, for tokenizers that drop white space and case.
 
     Such a tokenizer treats the words between blanks apart from one another, so each different
     word is encoded once and then looked up.
@@ -42,9 +42,9 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.place: dict[str, int] = {}
+        self.place: dict[bytes, int] = {}
         self.ids, self.used = np.zeros(1 << 20, np.uint32), 0
-        self.first, self.count, self.uses = np.zeros((3, REMEMBERED * 2), np.int64)
+        self.first, self.count, self.uses = np.zeros((3, REMEMBERED * 2), np.int32)
 
     def _forget(self) -> None:
         """Keeps the words that were used again, if that frees half the room; else none."""
@@ -52,20 +52,19 @@ class WordEncoder:
         again = again if len(again) <= REMEMBERED // 2 else []
         at = np.array([self.place[w] for w in again], np.int64)
         first, count = self.first[at], self.count[at]
-        ends = np.cumsum(count)
-        kept = self.ids[np.repeat(first - ends + count, count) + np.arange(count.sum())]
+        kept = self._joined(at)
         self.place = dict(zip(again, range(len(again))))
         self.used = len(kept)
         self.ids[: self.used] = kept
         self.uses[:] = 0
-        self.first[: len(at)], self.count[: len(at)] = ends - count, count
+        self.first[: len(at)], self.count[: len(at)] = np.cumsum(count) - count, count
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, words: list[bytes]) -> None:
         at = len(self.place)
         if at + len(words) > len(self.first):
-            more = np.zeros((3, at + len(words)), np.int64)
+            more = np.zeros((3, at + len(words)), np.int32)
             self.first, self.count, self.uses = (np.concatenate(x) for x in zip((self.first, self.count, self.uses), more))
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        found = [x.ids for x in self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
         count = np.fromiter(map(len, found), np.int64, len(found))
         end = self.used + int(count.sum())
         while end > len(self.ids):
@@ -76,20 +75,32 @@ class WordEncoder:
         self.place.update(zip(words, range(at, at + len(found))))
         self.used = end
 
+    def _joined(self, at: np.ndarray) -> np.ndarray:
+        """The ids of the words at these places, one after another."""
+        count = self.count[at]
+        ends = np.cumsum(count, dtype=np.int64)
+        return self.ids[np.repeat(self.first[at] - ends + count, count) + np.arange(count.sum())]
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
+        if not texts:
+            return []
         if len(self.place) > REMEMBERED or self.used > 8 * REMEMBERED:
             self._forget()
-        split = [STOP.sub(r" \1", t.replace("\n", " ")).split(" ") for t in texts]
-        words = [w for part in split for w in part]
-        self._learn([w for w in dict.fromkeys(words) if w not in self.place])
-        at = np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))
-        np.add.at(self.uses, at, 1)
-        count = self.count[at]
-        ends = np.cumsum(count)
-        ids = self.ids[np.repeat(self.first[at] - ends + count, count) + np.arange(count.sum())]
-        last = np.cumsum([len(part) for part in split])
-        return np.split(ids, ends[last[:-1] - 1]) if texts else []
+        raw = [MARKS.sub(r" \g<0>", t.replace("\n", " ")).encode() for t in texts]
+        # ASCII capitals are levelled here, but not beside combining marks, which could merge with them
+        raw = [r if b"\xcc" in r or b"\xcd" in r else r.lower() for r in raw]
+        words = b" ".join(raw).split(b" ")
+        at = np.fromiter(map(self.place.get, words, repeat(-1)), np.int64, len(words))
+        new = np.flatnonzero(at < 0)
+        if len(new):
+            unknown = [words[k] for k in new.tolist()]
+            self._learn(list(dict.fromkeys(unknown)))
+            at[new] = np.fromiter(map(self.place.__getitem__, unknown), np.int64, len(new))
+        self.uses[at] += 1
+        ids = self._joined(at)
+        last = np.cumsum([r.count(b" ") + 1 for r in raw])
+        return np.split(ids, np.cumsum(self.count[at], dtype=np.int64)[last[:-1] - 1])
 
 
 @lru_cache(1)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tributary.jobs.silver import silver_of
-from tributary.plans import analytics, gold
-from tributary.sources.exports import Tables
+from tributary.plans import analytics, gold, restatement
+from tributary.sources.exports import Tables, canonical_rows
 
 
 def daily_revenue_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,3 +97,8 @@ def denormalize_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 def household_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spend and activity per household identity across clinics."""
     return analytics.household_revenue(silver_of(spark, tables_dir))
+
+
+def revenue_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly revenue per hospital at month close against what is known now."""
+    return restatement.revenue_restatement(canonical_rows(Tables(spark, tables_dir)))

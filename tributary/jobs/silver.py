@@ -131,3 +131,8 @@ def scd1_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type 1 merge of every visit version (one merge of all rows)."""
     changes = history.visit_changes(canonical_rows(Tables(spark, tables_dir)))
     return history.visit_scd1_result(history.visit_scd1(None, changes))
+
+
+def quarantine_follow_up(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each quarantined record is still missing, outdated or repaired in silver."""
+    return quality.quarantine_follow_up(canonical_rows(Tables(spark, tables_dir)))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tributary.functions.keys import surrogate_key
+from tributary.functions.parse import parse_timestamp
 from tributary.functions.rules import SILVER_TABLE_RULES, all_rules, failed_rules, row_rules
 from tributary.operators.lineage import run_clock
 from tributary.plans.model import CANONICAL_COLUMNS
@@ -59,28 +60,61 @@ def expect_references(canonical: DataFrame, silver: Silver) -> DataFrame:
     return flagged.select("source_system", "landing_file", "visit_id", *REFERENCE_RULES)
 
 
+def _table_checks() -> Column:
+    """Per silver table: its name, the row's id in it and the names of its rules that fail."""
+    rules = all_rules()
+    return F.array(*[
+        F.struct(
+            F.lit(table).alias("rejected_from_table"),
+            F.col(id_col).alias("bad_record_id"),
+            failed_rules({n: rules[n] for n in names}).alias("failed"),
+        )
+        for table, (id_col, names) in SILVER_TABLE_RULES.items()
+    ])
+
+
+def rejected_rows(canonical: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Rows failing a silver table's rules, one per (row, table), with the failed rules.
+
+    Exact copies within a file count once. They fail alike, so rows that pass every rule are
+    dropped first and only the failing few are shuffled to find the copies.
+    """
+    failing = canonical.where(F.size(failed_rules(all_rules())) > 0)
+    rows = failing.select(*CANONICAL_COLUMNS, "source_system", "file_name", *carry).distinct()
+    exploded = rows.select(*CANONICAL_COLUMNS, "source_system", *carry, F.inline(_table_checks()))
+    return exploded.where(F.size("failed") > 0)
+
+
+def quarantine_follow_up(canonical: DataFrame) -> DataFrame:
+    """Whether silver lacks each quarantined record, shows an outdated version, or has a good one.
+
+    One row per source, table and id (rows without an id share one). ``missing``: no row of that
+    id passes the table's rules; ``stale``: the last rejected version is later than every passing
+    one; ``repaired``: otherwise. Timestamps that don't parse count as earliest.
+    """
+    keys = ["source_system", "rejected_from_table", "bad_record_id"]
+    updated = parse_timestamp("updated_timestamp")
+    rejected = rejected_rows(canonical).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("rejected_rows"), F.max(updated).alias("last_rejected_update")
+    )
+    checked = canonical.select("source_system", updated.alias("updated"), F.inline(_table_checks()))
+    passing = checked.where((F.size("failed") == 0) & F.col("bad_record_id").isNotNull()).groupBy(*keys).agg(
+        F.max("updated").alias("last_good"), F.lit(True).alias("found")
+    )
+    last, good = F.col("last_rejected_update"), F.col("last_good")
+    state = F.when(F.col("found").isNull(), "missing").when(last.isNotNull() & (good.isNull() | (last > good)), "stale")
+    return rejected.join(passing, keys, "left").select(
+        *keys, "rejected_rows", "last_rejected_update", state.otherwise("repaired").alias("state")
+    )
+
+
 def quarantine(canonical: DataFrame, clock: dt.datetime | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
     """Rows failing each silver table's rules, one row per (row, table), with reasons and JSON.
 
-    Exact copies within a file count once (a plain ``distinct`` over the compared columns:
-    hash aggregation with map-side combining). Every table's check is evaluated in one pass
-    (an ``inline`` over a five-element array), and the JSON of the raw row is built only for
-    rejected rows. ``carry`` names columns passed through unchanged; they must be constant
-    within a file (e.g. the batch a file came in).
+    The JSON of the raw row is built only for rejected rows. ``carry`` names columns passed
+    through unchanged; they must be constant within a file (e.g. the batch a file came in).
     """
-    rows = canonical.select(*CANONICAL_COLUMNS, "source_system", "file_name", *carry).distinct()
-    rules = all_rules()
-    checks = []
-    for table, (id_col, names) in SILVER_TABLE_RULES.items():
-        checks.append(
-            F.struct(
-                F.lit(table).alias("rejected_from_table"),
-                F.col(id_col).alias("bad_record_id"),
-                failed_rules({n: rules[n] for n in names}).alias("failed"),
-            )
-        )
-    exploded = rows.select(*CANONICAL_COLUMNS, "source_system", *carry, F.inline(F.array(*checks)))
-    rejected = exploded.where(F.size("failed") > 0)
+    rejected = rejected_rows(canonical, carry)
     raw = F.to_json(F.struct(*[F.col(c) for c in CANONICAL_COLUMNS]), {"ignoreNullFields": "false"})
     return rejected.select(
         "source_system", "rejected_from_table", "bad_record_id",

@@ -28,9 +28,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 # Executors run this module's helpers without needing the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Positional width of the CSV scan. One more column is read, to notice a header that is wider.
+# Usual width of the positional CSV scan. One more column is read, to notice a header that is wider.
 SCAN_WIDTH = 128
-POSITIONAL = StructType([StructField(f"_c{i}", StringType()) for i in range(SCAN_WIDTH + 1)])
 
 CSV_OPTIONS = {
     "header": "false",  # header lines are read as data and split off by file
@@ -40,6 +39,7 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
     "mode": "PERMISSIVE",
     "enforceSchema": "true",
+    "maxColumns": "1000000",
     "recursiveFileLookup": "true",  # files may lie at any depth below a source's folder
     "pathGlobFilter": "*.csv",
 }
@@ -59,22 +59,28 @@ def _filesystem(uri: str):
     return fs.FileSystem.from_uri(uri)
 
 
+def _values(scanned: DataFrame) -> list[Column]:
+    """The columns of a positional scan, but for the one that notices wider headers."""
+    return [F.col(c) for c in scanned.columns if c.startswith("_c")][:-1]
+
+
 def split_headers(scanned: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split a positional scan (with ``__path`` and ``__line``) into data rows and a
     (file_path, header) table holding each file's first line, empty cells included.
 
-    Fails on a header of more than ``SCAN_WIDTH`` columns, whose values would be lost."""
-    values = F.array(*[F.col(f"_c{i}") for i in range(SCAN_WIDTH)])
+    Fails on a header wider than the scan, whose values would be lost."""
+    values = _values(scanned)
+    width = len(values)
     firsts = scanned.groupBy("__path").agg(
         F.min("__line").alias("__first"),
-        F.min_by(values, F.col("__line")).alias("__cells"),
-        F.min_by(f"_c{SCAN_WIDTH}", F.col("__line")).alias("__beyond"),
+        F.min_by(F.array(*values), F.col("__line")).alias("__cells"),
+        F.min_by(f"_c{width}", F.col("__line")).alias("__beyond"),
     )
     headers = firsts.select(
         F.col("__path").alias("file_path"),
         F.col("__first"),
         F.when(F.col("__beyond").isNull(), F.col("__cells"))
-        .otherwise(F.raise_error(F.concat(F.lit(f"more than {SCAN_WIDTH} columns in "), "__path")).cast("array<string>"))
+        .otherwise(F.raise_error(F.concat(F.lit(f"more than {width} columns in "), "__path")).cast("array<string>"))
         .alias("header"),
     )
     return scanned, headers
@@ -85,21 +91,24 @@ def folder_glob(root: str, folder: str) -> str:
     return f"{root.rstrip('/')}/{{{folder.strip('/')}}}"
 
 
-def csv_reader(spark: SparkSession, streaming: bool = False, max_files: int | None = None):
+def csv_reader(spark: SparkSession, streaming: bool = False, max_files: int | None = None, width: int = SCAN_WIDTH):
     reader = spark.readStream if streaming else spark.read
-    reader = reader.schema(POSITIONAL).options(**CSV_OPTIONS)
+    positional = StructType([StructField(f"_c{i}", StringType()) for i in range(width + 1)])
+    reader = reader.schema(positional).options(**CSV_OPTIONS)
     if streaming and max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     return reader
 
 
-def scan_landed(spark: SparkSession, paths: str | Sequence[str], streaming: bool = False, max_files: int | None = None) -> DataFrame:
+def scan_landed(
+    spark: SparkSession, paths: str | Sequence[str], streaming: bool = False, max_files: int | None = None, width: int = SCAN_WIDTH
+) -> DataFrame:
     """Positional scan of landed CSV files with each row's file path (``__path``).
 
     For batch scans the lines are also numbered in file order (``__line``); a streaming scan
     gets its numbers per micro-batch from :func:`number_lines`.
     """
-    reader = csv_reader(spark, streaming, max_files)
+    reader = csv_reader(spark, streaming, max_files, width)
     df = reader.csv(paths) if isinstance(paths, str) or streaming else reader.csv(list(paths))
     df = df.select("*", F.col("_metadata.file_path").alias("__path"))
     return df if streaming else number_lines(df)
@@ -127,7 +136,7 @@ def assemble(
     if rename:
         lookup = F.create_map(*[x for kv in rename.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
         names = F.transform(names, lambda n: F.coalesce(F.element_at(lookup, n), n))
-    values = F.array(*[F.col(f"_c{i}") for i in range(SCAN_WIDTH)])
+    values = F.array(*_values(scanned))
     joined = scanned.join(headers, scanned["__path"] == headers["file_path"])
     data = joined.where(F.col("__line") != F.col("__first"))
     staged = data.select(values.alias("__values"), names.alias("__names"), "file_path")

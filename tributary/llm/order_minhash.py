@@ -101,9 +101,12 @@ def sketched(texts: DataFrame) -> DataFrame:
 
     def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            found = [shingles(t) for t in part["text"]]
-            sizes = [int(first.sum()) for _, first in found]
-            yield pd.DataFrame({"key": part["key"], "size": sizes, "sketches": [sketch(x) for x, _ in found]})
+            found = []
+            for text in part["text"]:  # a text's shingles are dropped before the next one's are made
+                hashes, first = shingles(text)
+                found.append((int(first.sum()), sketch(hashes)))
+            sizes, sketches = zip(*found) if found else ((), ())
+            yield pd.DataFrame({"key": part["key"], "size": pd.Series(sizes, part.index, "int32"), "sketches": pd.Series(sketches, part.index, object)})
 
     return texts.mapInPandas(run, "key binary, size int, sketches array<long>")
 

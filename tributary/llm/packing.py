@@ -64,7 +64,10 @@ class WordEncoder:
         if at + len(words) > len(self.first):
             more = np.zeros((3, at + len(words)), np.int32)
             self.first, self.count, self.uses = (np.concatenate(x) for x in zip((self.first, self.count, self.uses), more))
-        found = [x.ids for x in self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
+        found = []
+        for k in range(0, len(words), 4000):  # encodings are far larger than their ids
+            some = [w.decode() for w in words[k : k + 4000]]
+            found += [x.ids for x in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
         count = np.fromiter(map(len, found), np.int64, len(found))
         end = self.used + int(count.sum())
         while end > len(self.ids):

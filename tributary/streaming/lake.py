@@ -58,9 +58,12 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
+    context = spark.sparkContext
+    rename = context._jvm.org.apache.hadoop.fs.Options.Rename
+    how = context._gateway.new_array(rename, 1)
+    how[0] = rename.OVERWRITE
+    files = context._jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), context._jsc.hadoopConfiguration())
+    files.rename(fs.makeQualified(tmp), fs.makeQualified(p), how)
 
 
 @dataclass(frozen=True)

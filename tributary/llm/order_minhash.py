@@ -133,20 +133,20 @@ def candidates(shared: DataFrame, draws: list[Column]) -> DataFrame:
 
 
 def find_links(texts: DataFrame) -> DataFrame:
-    """Verified links (a, b) between near-duplicates of ``texts`` (key, text).
+    """Links (a, b) that join all near-duplicates of ``texts`` (key, text) to their classes.
 
     First each bucket has one centre, the same for buckets with like members; that links most of
-    a large group at few pairs. Then texts not linked yet meet four centres that every bucket
+    a large group at few pairs, and each of its texts is then linked to the least one alone. Then texts not linked yet meet four centres that every bucket
     draws anew. Similar texts share about ten buckets of twenty, so two of them can only be
     missed if neither is drawn in any, nor linked through others.
     """
     single = sketched(texts).groupBy("key").agg(F.first("size").alias("size"), F.first("sketches").alias("sketches"))
     shared = pin(shared_sketches(pin(single)))
-    first = candidates(shared.withColumn("root", F.col("key")), [F.xxhash64("key")])
-    links = pin(verified(pin(first), texts))
-    roots = components(links)
+    first = candidates(shared.withColumn("root", F.col("key")), [F.col("key")])
+    roots = components(pin(verified(pin(first), texts)))
     linked = shared.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
     again = candidates(pin(linked), [F.xxhash64(F.lit(k), "sketch", "key") for k in range(CENTRES)])
+    links = roots.where("key <> root").select(F.col("key").alias("a"), F.col("root").alias("b"))
     return links.unionByName(pin(verified(pin(again), texts)))
 
 
@@ -167,19 +167,23 @@ def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def components(links: DataFrame) -> DataFrame:
     """(key, root) of every key in ``links`` (a, b): root is the least key of its component.
 
-    Each round hands every key the least root among its neighbours and then that root's own
-    root, so that paths shorten by half or more; it stops when nothing changes.
+    Each round merges every key into the least of itself and its neighbours, so that the links
+    left join ever fewer keys; it ends when none are left. The merges are then followed in order.
     """
-    both = pin(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
-    roots = pin(both.groupBy(F.col("a").alias("key")).agg(F.min("b").alias("near")).select("key", F.least("key", "near").alias("root")))
-    while True:
-        around = both.join(roots.select(F.col("key").alias("b"), "root"), "b").groupBy(F.col("a").alias("key"))
-        best = roots.join(around.agg(F.min("root").alias("near")), "key").select("key", "root", F.least("root", "near").alias("next"))
-        jump = roots.select(F.col("key").alias("next"), F.col("root").alias("further"))
-        moved = pin(best.join(jump, "next").select("key", F.least("next", "further").alias("next"), "root"))
-        roots = moved.select("key", F.col("next").alias("root"))
-        if moved.where("next <> root").isEmpty():
-            return roots
+    merges: list[DataFrame] = []
+    while not merges or not links.isEmpty():
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        merged = pin(both.groupBy(F.col("a").alias("key")).agg(F.min("b").alias("near")).select("key", F.least("key", "near").alias("root")))
+        merges.append(merged)
+        of_a = merged.select(F.col("key").alias("a"), F.col("root").alias("root_a"))
+        of_b = merged.select(F.col("key").alias("b"), F.col("root").alias("root_b"))
+        left = links.join(of_a, "a").join(of_b, "b").where("root_a <> root_b")
+        links = pin(left.select(F.least("root_a", "root_b").alias("a"), F.greatest("root_a", "root_b").alias("b")).distinct())
+    roots = merges[0]
+    for merged in merges[1:]:
+        further = merged.select(F.col("key").alias("root"), F.col("root").alias("further"))
+        roots = roots.join(further, "root", "left").select("key", F.coalesce("further", "root").alias("root"))
+    return pin(roots)
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", order: str = "doc_id") -> DataFrame:

@@ -261,5 +261,7 @@ def pack(
                     yield flush(limits.tokens * 8)
                     gathered = 0
         yield flush(0)
+        batch = part = None  # a worker lives on after its task, and so would their memory
+        pa.default_memory_pool().release_unused()
 
     return docs.select(*columns).mapInArrow(run, SCHEMA)

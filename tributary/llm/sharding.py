@@ -32,6 +32,22 @@ def best_fit_decreasing(sizes: Iterable[int], capacities: list[float]) -> list[i
     return bins
 
 
+def open_as_needed(sizes: Iterable[int], capacity: int) -> list[int]:
+    """The bin of each size, as above, but a bin is opened whenever none has room left."""
+    left: list[tuple[int, int]] = []
+    bins, count = [], 0
+    for size in sizes:
+        at = bisect_left(left, (size, -1))
+        if at < len(left):
+            room, k = left.pop(at)
+        else:
+            room, k = capacity, count
+            count += 1
+        insort(left, (room - size, k))
+        bins.append(k)
+    return bins
+
+
 def level_capacities(loads: list[float], more: float) -> list[float]:
     """Room of each bin if ``more`` is poured in and evens them out as far as it can."""
     level, below = 0.0, sorted(loads)
@@ -57,20 +73,37 @@ def _pack_pools(groups: DataFrame, room: list[float], total: float) -> DataFrame
     return groups.groupBy("pool").applyInPandas(pack, "group binary, shard int")
 
 
+def _fill_shards(groups: DataFrame, capacity: int) -> DataFrame:
+    """Packs each pool of groups into bins of ``capacity``, then the bins of all pools into shards."""
+
+    def pack(pool: pd.DataFrame) -> pd.DataFrame:
+        pool = pool.sort_values(["group_size", "group"], ascending=[False, True])
+        return pool.assign(bin=open_as_needed(pool["group_size"], capacity))[["group", "group_size", "pool", "bin"]]
+
+    packed = pin(groups.groupBy("pool").applyInPandas(pack, "group binary, group_size long, pool long, bin int"))
+    bins = packed.groupBy("pool", "bin").agg(F.sum("group_size").alias("load")).orderBy(F.desc("load"), "pool", "bin").collect()
+    shards = open_as_needed((b.load for b in bins), capacity)
+    placed = groups.sparkSession.createDataFrame([(b.pool, b.bin, k) for b, k in zip(bins, shards)], "pool long, bin int, shard int")
+    return packed.join(placed, ["pool", "bin"]).select("group", "shard")
+
+
 def assign_shards(rows: DataFrame, shards: int | None = None, capacity: int | None = None) -> DataFrame:
     """The shard of every group, for rows with ``group`` (binary, no NULL) and ``size``.
 
-    Give the number of ``shards``, or the ``capacity`` of one, from which the least number
-    follows. Groups are never split. Those too large for a pool's share of a shard are packed
+    Give the number of ``shards``, or the ``capacity`` of one. With a capacity, shards are opened
+    as needed, and only a single group that is larger itself exceeds it. Groups are never split.
+
+    With a number of shards, those too large for a pool's share of a shard are packed
     first, all together; there are at most 4 for each shard and pool. The others are packed in
     pools of some 100,000 groups, each of which fills its share of every shard, so that no task
-    sees all groups. A group larger than a shard gets one of its own. No rows give no shards.
+    sees all groups. No rows give no shards.
     """
     groups = pin(rows.groupBy("group").agg(F.sum("size").alias("group_size")))
     count, total = groups.agg(F.count("*"), F.coalesce(F.sum("group_size"), F.lit(0))).first()
-    if shards is None:
-        shards = max(1, math.ceil(total / capacity))
     pools = max(1, math.ceil(count / POOL_GROUPS))
+    pool = F.pmod(F.xxhash64("group"), F.lit(pools)).cast("long")
+    if shards is None:
+        return _fill_shards(groups.withColumn("pool", pool), capacity)
     large = total / shards / pools / 4
     first = groups.where(F.col("group_size") > large).orderBy(F.desc("group_size"), "group").collect()
     loads = [0.0] * shards
@@ -79,7 +112,7 @@ def assign_shards(rows: DataFrame, shards: int | None = None, capacity: int | No
         loads[shard] += row.group_size
         placed.append((row.group, shard))
     rest = total - sum(loads)
-    small = groups.where(F.col("group_size") <= large).withColumn("pool", F.pmod(F.xxhash64("group"), F.lit(pools)))
+    small = groups.where(F.col("group_size") <= large).withColumn("pool", pool)
     packed = _pack_pools(small, level_capacities(loads, rest), max(rest, 1))
     early = rows.sparkSession.createDataFrame(placed, "group binary, shard int")
     return packed.unionByName(early)

@@ -16,8 +16,9 @@ WHITE = " \t\n\r\x0b\f"
 SYMBOLS = "#*$%&|<>"
 #: Length in words of the windows that count as repeated when they occur twice in a text.
 WINDOW = 8
-#: Rates that are held against the corpus, each with the value up to which it is never a fault.
-RATES = {"symbols_per_word": 0.2, "capital_share": 0.3, "mark_share": 0.15, "dup_line_share": 0.5, "stutter_share": 0.1}
+#: Rates that are held against the corpus, each with the least distance from usual texts that is a
+#: fault. It decides where usual texts don't differ, as with rates that most of them have at 0.
+RATES = {"symbols_per_word": 0.2, "capital_share": 0.02, "mark_share": 0.05, "dup_line_share": 0.5, "stutter_share": 0.02}
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -82,13 +83,14 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.withColumn("quality", quality(F.col(text)))
 
 
-def thresholds(rates: DataFrame, least_rows: int = 200, reach: float = 6.0) -> DataFrame:
+def thresholds(rates: DataFrame, least_rows: int = 200, reach: float = 10.0) -> DataFrame:
     """Upper limits of each rate, per (lang, source).
 
     Each group's distribution is held in a KLL sketch. Sketches merge, so a language's sketch
     comes from those of its sources, and the corpus's from those of the languages; a group of
-    fewer than ``least_rows`` documents uses the next wider one. A limit is the upper quartile
-    plus ``reach`` times the distance between the quartiles, and at least the rate's own floor.
+    fewer than ``least_rows`` documents uses the next wider one. A limit is the 0.4
+    quantile plus ``reach`` times its distance from the 0.1 quantile, or plus the rate's least
+    distance. Both quantiles are those of good texts even if half of a group is junk.
     """
     names = list(RATES)
     sketch = [F.kll_sketch_agg_double(c, F.lit(400)).alias(c) for c in names]
@@ -96,8 +98,8 @@ def thresholds(rates: DataFrame, least_rows: int = 200, reach: float = 6.0) -> D
     groups = pin(rates.groupBy("lang", "source").agg(F.count("*").alias("n"), *sketch))
 
     def upper(name: str) -> Column:
-        low, high = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.25, 0.75))
-        return F.greatest(high + (high - low) * reach, F.lit(RATES[name])).alias(name)
+        low, high = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.1, 0.4))
+        return (high + F.greatest((high - low) * reach, F.lit(RATES[name]))).alias(name)
 
     def limits(sketches: DataFrame, name: str) -> DataFrame:
         keys = [c for c in ("lang", "source") if c in sketches.columns]

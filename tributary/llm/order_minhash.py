@@ -15,8 +15,10 @@ from tributary.llm.tables import pin, same, small_side, text_key, text_or_empty
 
 #: Words in a shingle, shingles in a sketch, sketches of a document, and the least similarity.
 SHINGLE, ORDERED, SKETCHES, SIMILARITY = 5, 3, 20, 0.8
-#: Members of a bucket that all others are compared with.
+#: Members of a bucket that all others are compared with at first.
 CENTRES = 4
+#: Texts that are compared in all pairs if they share a bucket or a shingle.
+PART = 32
 _MIX = np.random.default_rng(20).integers(1, 1 << 63, (2, SKETCHES), np.uint64) | np.uint64(1)
 
 
@@ -136,18 +138,113 @@ def find_links(texts: DataFrame) -> DataFrame:
     """Links (a, b) that join all near-duplicates of ``texts`` (key, text) to their classes.
 
     First each bucket has one centre, the same for buckets with like members; that links most of
-    a large group at few pairs, and each of its texts is then linked to the least one alone. Then texts not linked yet meet four centres that every bucket
-    draws anew. Similar texts share about ten buckets of twenty, so two of them can only be
-    missed if neither is drawn in any, nor linked through others.
+    a large group at few pairs, and each of its texts is then linked to the least one alone. Then
+    texts not linked yet meet four centres that every bucket draws anew. Buckets that still hold
+    texts of several classes are then searched in full, see :func:`remaining`. Similar texts share
+    about ten buckets of twenty.
     """
     single = sketched(texts).groupBy("key").agg(F.first("size").alias("size"), F.first("sketches").alias("sketches"))
     shared = pin(shared_sketches(pin(single)))
     first = candidates(shared.withColumn("root", F.col("key")), [F.col("key")])
     roots = components(pin(verified(pin(first), texts)))
-    linked = shared.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
-    again = candidates(pin(linked), [F.xxhash64(F.lit(k), "sketch", "key") for k in range(CENTRES)])
-    links = roots.where("key <> root").select(F.col("key").alias("a"), F.col("root").alias("b"))
-    return links.unionByName(pin(verified(pin(again), texts)))
+    linked = pin(_rooted(shared, roots))
+    again = candidates(linked, [F.xxhash64(F.lit(k), "sketch", "key") for k in range(CENTRES)])
+    links = pin(_to_roots(roots).unionByName(verified(pin(again), texts)))
+    roots = components(links)
+    rest = pin(remaining(pin(_open_buckets(_rooted(shared, roots))), texts))
+    return links if rest.isEmpty() else _to_roots(roots).unionByName(pin(verified(rest, texts)))
+
+
+def _rooted(shared: DataFrame, roots: DataFrame) -> DataFrame:
+    return shared.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
+
+
+def _to_roots(roots: DataFrame) -> DataFrame:
+    return roots.where("key <> root").select(F.col("key").alias("a"), F.col("root").alias("b"))
+
+
+def _open_buckets(shared: DataFrame) -> DataFrame:
+    """Members of buckets that hold several classes, with the bucket's ``members`` and ``main`` class.
+
+    Two members alone have met already.
+    """
+    classes = shared.groupBy("sketch", "root").agg(F.count("*").alias("n"))
+    buckets = classes.groupBy("sketch").agg(F.sum("n").alias("members"), F.count("*").alias("classes"), F.max_by("root", F.struct("n", "root")).alias("main"))
+    return shared.join(buckets.where("classes > 1 AND members > 2").drop("classes"), "sketch")
+
+
+def _pairs(left: DataFrame, right: DataFrame, on: str, also: Column | None = None) -> DataFrame:
+    """Pairs (a, b) of rows that agree in ``on``, are of different classes and alike in length."""
+    x, y = left.alias("x"), right.alias("y")
+    met = (F.col(f"x.{on}") == F.col(f"y.{on}")) & (F.col("x.root") != F.col("y.root"))
+    met = met & (F.least("x.size", "y.size") >= F.greatest("x.size", "y.size") * SIMILARITY)
+    found = x.join(y, met if also is None else met & also)
+    return found.select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct()
+
+
+def remaining(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs (a, b) that link whatever similar texts of open buckets are not linked yet.
+
+    Buckets of up to :data:`PART` texts are compared in all pairs. Larger ones are split by
+    shingles. Those that more than PART of their texts have are common. Two similar texts share
+    one of the rarest fifth of their shingles; if that isn't common, they meet there. The others
+    share common shingles alone, see :func:`_alike_in_common`.
+    """
+    small = members.where(F.col("members") <= PART)
+    pairs = _pairs(small, small, "sketch", F.col("x.key") < F.col("y.key"))
+    large = members.where(F.col("members") > PART)
+    if large.isEmpty():
+        return pairs
+    first = [F.first(c).alias(c) for c in ("size", "root")]
+    split = pin(_split(pin(large.groupBy("key").agg(*first, F.collect_list("sketch").alias("buckets"))), texts))
+    rare = split.select("key", "size", "root", "buckets", F.explode("rare").alias("shingle"))
+    by_shingle = _pairs(rare, rare, "shingle", (F.col("x.key") < F.col("y.key")) & F.arrays_overlap("x.buckets", "y.buckets"))
+    return pairs.unionByName(by_shingle).unionByName(_alike_in_common(large, split)).distinct()
+
+
+def _alike_in_common(large: DataFrame, split: DataFrame) -> DataFrame:
+    """Pairs that link texts which are similar by their common shingles alone.
+
+    Of texts with the same common shingles, the shortest stands for all that are similar to it:
+    it has no less in common with any other text, and is no longer. Of two similar texts, the
+    shorter is always similar to the one that stands for it. So only the shortest ones, and texts
+    that are not similar to theirs, have to meet the shortest ones of their buckets.
+    """
+    least = SIMILARITY / (1 + SIMILARITY) - 1e-9  # shared part of two sizes' sum at the least similarity
+    groups = split.groupBy("digest").agg(F.min(F.struct("size", "key", "root")).alias("short"))
+    grouped = split.drop("rare").join(groups, "digest")
+    stands = F.col("key") == F.col("short.key")
+    held = F.size("common") >= (F.col("size") + F.col("short.size")) * least
+    own = grouped.where(held & (F.col("root") != F.col("short.root")))
+    own = own.select(F.least("key", "short.key").alias("a"), F.greatest("key", "short.key").alias("b"))
+    meeting = grouped.where((stands | ~held) & (F.size("common") >= F.col("size") * SIMILARITY)).select("key", "buckets", "common", stands.alias("stands"))
+    rows = pin(large.join(meeting, "key"))
+    once = F.array_min(F.array_intersect("x.buckets", "y.buckets")) == F.col("x.sketch")
+    both = F.size(F.array_intersect("x.common", "y.common")) >= (F.col("x.size") + F.col("y.size")) * least
+    minor, main = rows.where("root <> main"), rows.where("root = main")
+    met = _pairs(minor, rows.where("stands"), "sketch", once & both).unionByName(_pairs(minor.where("stands"), main, "sketch", once & both))
+    return own.unionByName(met)
+
+
+def _split(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """``members`` with their ``rare`` shingles to meet at, and the ``common`` ones in order with a digest."""
+
+    def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            for key, text in zip(part["key"], part["text"]):
+                found = different(text).view(np.int64)
+                yield pd.DataFrame({"key": [key] * len(found), "place": np.arange(len(found), dtype=np.int32), "shingle": found})
+
+    held = texts.join(members.select("key"), "key", "left_semi").dropDuplicates(["key"])
+    rows = pin(held.mapInPandas(run, "key binary, place int, shingle long"))
+    counts = rows.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    counted = rows.join(counts, "shingle", "left").select("key", F.struct(F.coalesce("n", F.lit(1)).alias("n"), "shingle", "place").alias("s"))
+    ranked = counted.groupBy("key").agg(F.array_sort(F.collect_list("s")).alias("ranked"))
+    reach = F.floor(F.size("ranked") * (1 - SIMILARITY) + 1e-9).cast("int") + 1
+    rare = F.filter(F.slice("ranked", F.lit(1), reach), lambda s: s.n.between(2, PART))
+    common = F.array_sort(F.transform(F.filter("ranked", lambda s: s.n > PART), lambda s: F.struct(s.place.alias("place"), s.shingle.alias("shingle"))))
+    found = ranked.select("key", F.transform(rare, lambda s: s.shingle).alias("rare"), F.transform(common, lambda s: s.shingle).alias("common"))
+    return members.join(found.withColumn("digest", F.sha2(F.array_join("common", ","), 256)), "key")
 
 
 def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:

@@ -1,11 +1,11 @@
-"""Find and generalise personal data, and terms near it that give it away."""
+"""Find and generalise personal data, and terms that give it away."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tributary.llm.tables import pin, text_key, text_or_empty
+from tributary.llm.tables import pin, small_side, text_key, text_or_empty
 
 #: Patterns of the protected kinds, in the order in which spans are listed. Each finds the same
 #: spans as its plain form, but starts only where a span can begin, so that long runs cost no more.
@@ -17,10 +17,10 @@ PATTERNS = {
 }
 #: A character without which a text can't hold the kind.
 NEEDS = {"email": "@", "ip": ".", "phone": "+"}
-TERM = r"(?<!\p{L})\p{L}{4,}+"
+TERM = r"(?<!\p{L})\p{L}++"
 
 
-def matches(text: Column, pattern: str) -> Column:
+def matches(text: Column, pattern: str | Column) -> Column:
     """All matches as structs of start, end (code points, end exclusive) and value."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.split(text, pattern, -1)
@@ -66,7 +66,7 @@ def entity_spans(text: Column) -> Column:
 
 
 def neighbours(hits: DataFrame, reach: int) -> DataFrame:
-    """Words of four letters or more within ``reach`` characters of an entity, with their places."""
+    """Words within ``reach`` characters of an entity, with their places."""
     rows = hits.select("key", "text", "spans", "n", F.explode("spans").alias("entity"))
     start, end = F.col("entity.start"), F.col("entity.end")
     first = F.greatest(start - reach, F.lit(0))
@@ -84,18 +84,18 @@ def neighbours(hits: DataFrame, reach: int) -> DataFrame:
     return terms.where(~cut & ~inside).select("key", "n", "entity", F.lower("term.value").alias("term"), begin.alias("start"), stop.alias("end"))
 
 
-def revealing_spans(docs: DataFrame, hits: DataFrame, threshold: float, support: int, reach: int) -> DataFrame:
-    """Spans (key, ``more``) of terms that disclose an entity beside which they stand.
+def revealing_terms(docs: DataFrame, hits: DataFrame, threshold: float, support: int, reach: int) -> DataFrame:
+    """Terms that disclose an entity.
 
     With probabilities over all documents, a term t discloses as much of an entity e as their
     pointwise mutual information, log P(e|t) / P(e); e itself carries -log P(e). Terms that
     disclose the share ``threshold`` of that are taken, if they stand by e in at least
     ``support`` different texts.
     """
-    near = pin(neighbours(hits, reach))
+    near = neighbours(hits, reach)
     texts = near.groupBy("entity", "term", "key").agg(F.first("n").alias("n"))
     joint = pin(texts.groupBy("entity", "term").agg(F.count("*").alias("texts"), F.sum("n").alias("joint")).where(F.col("texts") >= support))
-    terms = joint.select("term").distinct()
+    terms = small_side(pin(joint.select("term").distinct()))
     words = F.explode(F.array_distinct(F.regexp_extract_all(F.lower(text_or_empty()), F.lit(TERM), F.lit(0))))
     frequency = docs.select(words.alias("term")).join(terms, "term", "left_semi").groupBy("term").agg(F.count("*").alias("with_term"))
     entities = hits.select("n", F.explode(F.array_distinct("spans.value")).alias("entity")).groupBy("entity").agg(F.sum("n").alias("with_entity"))
@@ -103,20 +103,31 @@ def revealing_spans(docs: DataFrame, hits: DataFrame, threshold: float, support:
     disclosed = F.log2(F.col("joint") * total / (F.col("with_term") * F.col("with_entity")))
     carried = F.log2(total / F.col("with_entity"))
     told = joint.join(frequency, "term").join(entities, "entity").where((carried > 0) & (disclosed >= carried * threshold))
-    span = F.struct(F.lit("term").alias("kind"), "start", "end", F.col("term").alias("value"))
-    return near.join(told, ["entity", "term"], "left_semi").groupBy("key").agg(F.array_sort(F.collect_set(span)).alias("more"))
+    return told.select("term").distinct()
+
+
+def term_spans(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """Spans (key, ``more``) of every occurrence of the terms in any document, outside of entities."""
+    words = F.explode(F.array_distinct(F.regexp_extract_all(text_or_empty(), F.lit(TERM), F.lit(0))))
+    spelled = docs.select(text_key().alias("key"), words.alias("word")).withColumn("term", F.lower("word"))
+    held = pin(spelled.join(small_side(terms), "term", "left_semi").groupBy("key").agg(F.array_sort(F.collect_set("word")).alias("words")))
+    texts = docs.select(text_key().alias("key"), text_or_empty().alias("text")).join(small_side(held), "key").dropDuplicates(["key"])
+    pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join("words", "|"), F.lit(r")(?!\p{L})"))
+    found = texts.withColumn("pattern", pattern).select("key", entity_spans(F.col("text")).alias("spans"), matches(F.col("text"), F.col("pattern")).alias("found"))
+    outside = F.filter("found", lambda m: ~F.exists("spans", lambda s: (s.start < m.end) & (s.end > m.start)))
+    return found.select("key", F.transform(outside, lambda m: F.struct(F.lit("term").alias("kind"), m.start.alias("start"), m.end.alias("end"), F.lower(m.value).alias("value"))).alias("more"))
 
 
 def find_personal_data(docs: DataFrame, threshold: float = 0.8, support: int = 3, reach: int = 60) -> DataFrame:
     """One row per document: ``row`` (its columns as a struct), ``spans`` and ``more``.
 
-    ``spans`` holds emails, IP addresses, card and phone numbers; ``more`` the terms beside them
-    that, by their co-occurrence over all documents, give them away. NULL texts are empty and
+    ``spans`` holds emails, IP addresses, card and phone numbers; ``more`` every occurrence, in
+    any document, of the terms that by their co-occurrence over all documents give them away. NULL texts are empty and
     have no spans; equal texts get equal spans; an empty table gives an empty table.
     """
     found = docs.select(F.struct("*").alias("row"), text_key().alias("key"), text_or_empty().alias("text"), entity_spans(text_or_empty()).alias("spans"))
     hits = found.where(F.size("spans") > 0).groupBy("key").agg(F.first("text").alias("text"), F.first("spans").alias("spans"), F.count("*").alias("n"))
-    more = pin(revealing_spans(docs, pin(hits), threshold, support, reach))
+    more = pin(term_spans(docs, pin(revealing_terms(docs, pin(hits), threshold, support, reach))))
     if more.count() <= 200_000:
         more = F.broadcast(more)
     return found.drop("text").join(more, "key", "left").select("row", "spans", F.coalesce("more", F.array()).alias("more"))

@@ -15,23 +15,49 @@ LICENCE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Phrases that name a licence by themselves, with their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Label, key phrase without which a notice doesn't count, and words of the notice.
+#: GNU licences by label: what stands before "general public license", and the version.
+_GNU = {"gpl-2.0": ("gnu", "2"), "gpl-3.0": ("gnu", "3"), "lgpl-2.1": ("gnu lesser", "2 1"), "lgpl-3.0": ("gnu lesser", "3"), "agpl-3.0": ("gnu affero", "3")}
+#: Terms of Creative Commons licences in short and in words.
+_COMMONS = {
+    "by": "attribution", "by nc": "attribution noncommercial", "by sa": "attribution sharealike", "by nd": "attribution noderivatives",
+    "by nc sa": "attribution noncommercial sharealike", "by nc nd": "attribution noncommercial noderivatives",
+}
+
+
+def _families() -> list[tuple[str, list[str], str]]:
+    """Notices of licences that differ in few words; these are among the key phrases."""
+    out = []
+    for label, (name, version) in _GNU.items():
+        keys = [f"{name} general public license", f"version {version}"]
+        out.append((label, keys, f"this work is licensed under the {keys[0]} {keys[1]}"))
+        out.append((label, keys, f"it under the terms of the {keys[0]} as published by the free software foundation either {keys[1]} "
+                    "of the license or at your option any later version"))
+    for short, full in _COMMONS.items():
+        for version in ("2 0", "2 5", "3 0", "4 0"):
+            label = f"cc-{short.replace(' ', '-')}-{version.replace(' ', '.')}"
+            out.append((label, [f"cc {short} {version}"], f"licensed under cc {short} {version}"))
+            out.append((label, [f"creative commons {full} {version}"], f"licensed under a creative commons {full} {version}"))
+    return out
+
+
+#: Label, key phrases without any of which a notice doesn't count, and words of the notice.
 NOTICES = [
-    ("apache-2.0", "apache license", "licensed under the apache license version 2 0"),
-    ("apache-2.0", "apache license", "you may not use this file except in compliance with the license you may obtain a copy "
+    ("apache-2.0", ["apache license version 2 0"], "licensed under the apache license version 2 0"),
+    ("apache-2.0", ["apache org licenses license 2 0"], "you may not use this file except in compliance with the license you may obtain a copy "
      "of the license at http www apache org licenses license 2 0"),
-    ("bsd", "redistribution and use", "redistribution and use in source and binary forms with or without modification are "
+    ("bsd", ["redistribution and use"], "redistribution and use in source and binary forms with or without modification are "
      "permitted provided that the following conditions are met"),
-    ("cc-by-4.0", "cc by 4 0", "licensed under cc by 4 0"),
-    ("cc-by-nc-4.0", "cc by nc", "licensed under cc by nc 4 0"),
-    ("cc-by-sa-4.0", "cc by sa", "licensed under cc by sa 4 0"),
-    ("gpl-3.0", "general public license", "this work is licensed under the gnu general public license version 3"),
-    ("gpl-3.0", "general public license", "it under the terms of the gnu general public license as published by the free "
-     "software foundation either version 3 of the license or at your option any later version"),
-    ("mit", "mit license", "released under the mit license"),
-    ("mit", "permission is hereby granted", "permission is hereby granted free of charge to any person obtaining a copy of "
+    ("cc0-1.0", ["cc0 1 0"], "released under cc0 1 0 universal"),
+    ("epl-1.0", ["eclipse public license v1 0"], "made available under the terms of the eclipse public license v1 0"),
+    ("epl-2.0", ["eclipse public license 2 0"], "made available under the terms of the eclipse public license 2 0"),
+    ("isc", ["permission to use copy modify and"], "permission to use copy modify and or distribute this software for any purpose with or without "
+     "fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies"),
+    ("mit", ["mit license"], "released under the mit license"),
+    ("mit", ["permission is hereby granted"], "permission is hereby granted free of charge to any person obtaining a copy of "
      "this software and associated documentation files the software to deal in the software without restriction"),
-    ("mpl-2.0", "mozilla public license", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("mpl-2.0", ["mozilla public license v 2 0"], "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("unlicense", ["free and unencumbered software"], "this is free and unencumbered software released into the public domain"),
+    *_families(),
 ]
 
 
@@ -79,12 +105,13 @@ def matched_notices(words: Column, postings: list[tuple[str, int, int]], least:
     """Labels and shares of the notices that a text holds, as an array of structs.
 
     Each indexed word of the text proposes a notice and where it would begin; proposals that
-    agree are one. There the words are compared place by place and the key phrase is looked up.
+    agree are one. There the words are compared place by place and the key phrases are looked up.
+    Of notices that overlap, the one with the largest share counts, and of equal ones the longest.
     """
     table = F.array(*(F.struct(F.lit(w).alias("word"), F.lit(k).alias("notice"), F.lit(p).alias("place")) for w, k, p in postings))
     notices = F.array(*(
-        F.struct(F.lit(label).alias("label"), F.lit(f" {phrase} ").alias("phrase"), strings(notice.split()).alias("words"))
-        for label, phrase, notice in NOTICES
+        F.struct(F.lit(label).alias("label"), strings([f" {p} " for p in phrases]).alias("phrases"), strings(notice.split()).alias("words"))
+        for label, phrases, notice in NOTICES
     ))
     rare = strings(sorted({w for w, _, _ in postings}))
     hits = F.filter(F.transform(words, lambda w, i: F.struct(w.alias("word"), i.alias("at"))), lambda h: F.array_contains(rare, h.word))
@@ -97,11 +124,18 @@ def matched_notices(words: Column, postings: list[tuple[str, int, int]], least:
         notice = F.get(notices, s.notice)
         equal = F.filter(notice.words, lambda w, k: F.coalesce(F.get(words, s.start + k) == w, F.lit(False)))
         part = F.slice(words, F.greatest(s.start, F.lit(0)) + 1, F.size(notice.words))
-        phrase = F.contains(F.concat(F.lit(" "), F.array_join(part, " "), F.lit(" ")), notice.phrase)
-        return F.struct(notice.label.alias("label"), F.when(phrase, F.size(equal) / F.size(notice.words)).otherwise(0.0).alias("share"))
+        joined = F.concat(F.lit(" "), F.array_join(part, " "), F.lit(" "))
+        named = F.forall(notice.phrases, lambda phrase: F.contains(joined, phrase))
+        share = F.when(named, F.size(equal) / F.size(notice.words)).otherwise(0.0)
+        return F.struct(notice.label.alias("label"), share.alias("share"), s.start.alias("start"), F.size(notice.words).alias("length"))
+
+    def beaten(m: Column, other: Column) -> Column:
+        overlap = (other.start < m.start + m["length"]) & (m.start < other.start + other["length"])
+        return overlap & (F.struct(other.share, other["length"]) > F.struct(m.share, m["length"]))
 
     found = F.filter(F.transform(starts, compare), lambda m: m.share >= least)
-    return F.when(F.arrays_overlap(words, rare), found)
+    best = F.transform(F.array(found), lambda all_: F.filter(all_, lambda m: ~F.exists(all_, lambda other: beaten(m, other))))
+    return F.when(F.arrays_overlap(words, rare), F.get(best, F.lit(0)))
 
 
 def scan_licences(docs: DataFrame, least: float = 0.75, text: str = "text") -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tributary.llm import (
     exact_dedup,
     html_extraction,
+    jaccard_join,
     license_index,
     mixing,
     ngram_quality,
@@ -118,3 +119,9 @@ def find_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's class of near-duplicates, and the one document of each class that is kept."""
     found = order_minhash.near_duplicates(_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return found.select(F.col("row.doc_id").alias("doc_id"), "class_id", F.col("class_size").cast("long").alias("class_size"), "kept")
+
+
+def join_on_shingles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's number of four-word runs, and the smallest document that links lead to."""
+    found = jaccard_join.link_documents(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.select(F.col("row.doc_id").alias("doc_id"), "n_shingles", "component_id")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.llm import (
+    alignment,
     exact_dedup,
     html_extraction,
     jaccard_join,
@@ -19,8 +20,9 @@ from tributary.llm import (
     quality_rules,
     sanitize,
     sharding,
+    spelling,
 )
-from tributary.llm.tables import text_or_empty
+from tributary.llm.tables import pin, text_or_empty
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -98,9 +100,9 @@ def scan_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def tokenizer_file() -> str:
-    """The tokenizer with which documents are packed, in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    """A tokenizer, by default that with which documents are packed, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def pack_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,3 +127,18 @@ def join_on_shingles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's number of four-word runs, and the smallest document that links lead to."""
     found = jaccard_join.link_documents(_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return found.select(F.col("row.doc_id").alias("doc_id"), "n_shingles", "component_id")
+
+
+def group_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each word with its usual spelling, in documents of which one word in 31 lacks a letter."""
+    words = spelling.count_words(_table(spark, tables_dir, "documents").select("doc_id", "text"), slips=31)
+    return spelling.group_variants(words)
+
+
+def align_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how usual their pairs are."""
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    aligned = alignment.align(_table(spark, tables_dir, "documents"), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    found = alignment.agreement(pin(aligned.select("doc_id", "n_a", "n_b", "n_groups", digest, "links")))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -5,6 +5,7 @@ Texts are encoded and aligned in Arrow tables inside the tasks; Spark adds up wh
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -19,6 +20,8 @@ from tributary.llm.tables import pin, small_side
 
 #: Characters of text that are encoded at once; a longer text is encoded alone.
 AT_ONCE = 1_000_000
+#: How byte-level tokenizers split texts before they merge letters.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def byte_letters() -> dict[str, int]:
@@ -32,22 +35,30 @@ def byte_letters() -> dict[str, int]:
 
 
 class ByteTokenizer:
-    """A byte-level tokenizer from a JSON file; texts get a blank in front."""
+    """A byte-level tokenizer from a JSON file; texts get a blank in front.
+
+    Its merges must be ranked like its ids, so that ids alone define it; the faster encoder that
+    takes nothing else is used then.
+    """
 
     def __init__(self, path: str):
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        kept = json.loads(Tokenizer.from_file(path).to_str())
+        ids, merges, split = kept["model"]["vocab"], kept["model"]["merges"], kept["pre_tokenizer"]
+        merged = [ids[a + b] for a, b in merges]
+        if merged != sorted(merged) or kept["normalizer"] or (split["type"], split["use_regex"]) != ("ByteLevel", True):
+            raise ValueError(f"{path} is no byte-level tokenizer with merges in the order of its ids")
         letters = byte_letters()
-        entries = sorted(self.tokenizer.get_vocab().items(), key=lambda entry: entry[1])
-        tokens = [b""] * (entries[-1][1] + 1)
-        for token, k in entries:
-            tokens[k] = bytes(letters[c] for c in token) if all(c in letters for c in token) else token.encode()
-        self.tokens = pa.array(tokens, pa.binary())
+        special = {t["id"] for t in kept["added_tokens"]}
+        ranks = {bytes(letters[c] for c in token): k for token, k in ids.items() if k not in special}
+        self.encoding = Encoding("bytes", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+        tokens = {k: token for token, k in ranks.items()}
+        self.tokens = pa.array([tokens.get(k, b"") for k in range(max(tokens) + 1)], pa.binary())
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
+        return [self.encoding.encode_ordinary(" " + t) for t in texts]
 
 
 class PieceTokenizer:
@@ -110,7 +121,8 @@ class Aligner:
         # texts follow one another and are as long in both, so an end names its text and place
         ends = left.table("a").join(right.table("b").drop_columns("text"), "end", join_type="inner", use_threads=False)
         ends = ends.sort_by([("nth_a", "ascending"), ("nth_b", "ascending")])
-        cuts = np.unique(ends["end"].to_numpy())
+        cuts = ends["end"].to_numpy()
+        cuts = cuts[np.append(True, cuts[1:] != cuts[:-1])[: len(cuts)]]
         counted = ends.group_by(["text", "a", "b"], use_threads=False).aggregate([([], "count_all")]).sort_by("text")
         links = pa.StructArray.from_arrays([counted["a"].combine_chunks(), counted["b"].combine_chunks(), counted["count_all"].combine_chunks()], ["a", "b", "n"])
         firsts = np.searchsorted(counted["text"].to_numpy(), np.arange(len(texts) + 1)).astype(np.int32)

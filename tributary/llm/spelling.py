@@ -82,48 +82,54 @@ def _ways(words: DataFrame) -> DataFrame:
     return words.select(F.inline(ways))
 
 
-def edges(ways: DataFrame) -> DataFrame:
-    """The tries as a table: from each node, the ``letter`` and the ``after`` it that lead on ``to`` another.
+def _node(text: str, depth: str) -> Column:
+    """The node that stands for the first ``depth`` letters: their hash."""
+    return F.expr(f"xxhash64(left({text}, {depth}))")
 
-    Nodes stand for prefixes and are their hashes; ``fork`` is that of a node and ``after``.
-    """
-    cells = ways.select("path", F.explode(F.sequence(F.lit(1), F.length("path") - 2)).alias("depth"))
-    return cells.select(_fork("path"), _node("path", "depth + 2").alias("to"), F.expr("substring(path, depth + 1, 1)").alias("letter")).distinct()
 
+def _fork(path: str) -> Column:
+    """The node at ``depth`` together with the letter after the next."""
+    return F.expr(f"xxhash64(left({path}, depth), substring({path}, depth + 2, 1))").alias("fork")
 
-def _node(path: str, depth: str) -> Column:
-    return F.expr(f"xxhash64(left({path}, {depth}))")
 
+def _depths(ways: DataFrame, first: Column) -> DataFrame:
+    return ways.select("path", F.explode(F.sequence(first, F.length("path") - 2)).alias("depth"))
 
-def _fork(path: str) -> Column:
-    return F.expr(f"xxhash64(left({path}, depth), substring({path}, depth + 2, 1))").alias("fork")
+
+def edges(ways: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The tries as two tables: letters that lead on from each fork, and all nodes."""
+    cells = _depths(ways, F.lit(1))
+    forks = cells.select(_fork("path"), F.expr("substring(path, depth + 1, 1)").alias("letter")).distinct()
+    return forks, cells.select(_node("path", "depth + 2").alias("node")).distinct()
+
+
+#: The way of the other word of a state, if there is such a word.
+NEAR = "concat(left(path, at), letter, substring(path, at + 2))"
 
 
-def first_edits(ways: DataFrame, tree: DataFrame) -> DataFrame:
-    """States (path, near, depth) after the one edit of each word, at each place that can have one.
+def first_edits(ways: DataFrame, forks: DataFrame) -> DataFrame:
+    """States (path, at, letter, depth) after the one edit of each word, at each place that can have one.
 
-    ``near`` is the way of the other word, if there is such a word; so far its first ``depth``
-    letters are known to be in the tree. The next letter is either replaced by one that the tree
-    has there or left out. Additions are what the other word of a pair leaves out; of two words
-    that a replacement joins, the one with the lesser letter finds the other.
+    The letter behind the first ``at`` ones is replaced by ``letter``, one that the tree has
+    there, or left out. So far the tree is known to hold ``depth`` letters of the outcome.
+    Additions are what the other word of a pair leaves out; of two words that a replacement
+    joins, the one with the lesser letter finds the other.
     """
-    own = ways.select("path", F.explode(F.sequence("begin", F.length("path") - 2)).alias("depth"))
-    own = own.withColumn("own", F.expr("substring(path, depth + 1, 1)"))
-    forks = own.withColumn("fork", _fork("path")).join(tree.select("fork", "letter").distinct(), "fork").where("letter > own")
-    replaced = forks.select("path", F.expr("concat(left(path, depth), letter, substring(path, depth + 2))").alias("near"), (F.col("depth") + 2).alias("depth"))
-    shorter = own.where("own <> substring(path, depth + 2, 1)")
-    return replaced.unionByName(shorter.select("path", F.expr("concat(left(path, depth), substring(path, depth + 2))").alias("near"), "depth"))
+    own = _depths(ways, F.col("begin"))
+    replaced = own.withColumn("fork", _fork("path")).join(forks, "fork").where("letter > substring(path, depth + 1, 1)")
+    shorter = own.where("substring(path, depth + 1, 1) <> substring(path, depth + 2, 1)")
+    at = F.col("depth").alias("at")
+    return replaced.select("path", at, "letter", F.expr("depth + 2 AS depth")).unionByName(shorter.select("path", at, F.lit("").alias("letter"), "depth"))
 
 
-def walk(states: DataFrame, tree: DataFrame) -> DataFrame:
+def walk(states: DataFrame, nodes: DataFrame) -> DataFrame:
     """(path, near) of all states that the tree leads on to the end of a word."""
-    ended = F.col("depth") >= F.length("near") - 1
-    nodes = pin(tree.select("to").distinct())
-    ends = []
+    nodes, ends = pin(nodes), []
+    ended = F.expr(f"depth >= length({NEAR}) - 1")
     while True:
-        led = states.withColumn("to", _node("near", "depth + 2")).join(nodes, "to", "left_semi")
-        led = pin(led.select("path", "near", (F.col("depth") + 2).alias("depth")))
-        ends.append(led.where(ended).select("path", "near"))
+        led = states.withColumn("node", _node(NEAR, "depth + 2")).join(nodes, "node", "left_semi")
+        led = pin(led.select("path", "at", "letter", F.expr("depth + 2 AS depth")))
+        ends.append(led.where(ended).select("path", F.expr(NEAR).alias("near")))
         states = led.where(~ended)
         if states.isEmpty():
             return reduce(DataFrame.unionByName, ends)
@@ -164,8 +170,8 @@ def long_pairs(words: DataFrame) -> DataFrame:
 def near_words(words: DataFrame) -> DataFrame:
     """All pairs (word, near), both ways round, of ``words`` that are one edit apart."""
     ways = pin(_ways(words.where(F.length("word") <= LONG)))
-    tree = pin(edges(ways))
-    found = walk(first_edits(ways, tree), tree).select(_word("path").alias("a"), _word("near").alias("b"))
+    forks, nodes = edges(ways)
+    found = walk(first_edits(ways, forks), nodes).select(_word("path").alias("a"), _word("near").alias("b"))
     found = found.unionByName(long_pairs(words.where(F.length("word") >= LONG)))
     both = F.explode(F.array(F.struct(F.col("a").alias("word"), F.col("b").alias("near")), F.struct(F.col("b").alias("word"), F.col("a").alias("near"))))
     return found.select(both.alias("p")).select("p.*").distinct()

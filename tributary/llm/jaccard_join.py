@@ -24,7 +24,7 @@ SHINGLE, PERCENT = 4, 85
 #: Shingles whose hash is below this, three in ten, tell whether any other text can be similar.
 SAMPLE_BELOW = int((0.3 - 0.5) * 2**64)
 #: Rows of a column that all others are compared with before the rest is searched in full.
-CENTRES = 4
+CENTRES = 8
 
 
 def shingle_set(text: str) -> np.ndarray:
@@ -61,13 +61,13 @@ def _sampled(shingles: np.ndarray) -> tuple[int, np.ndarray]:
     return len(shingles), shingles[: np.searchsorted(shingles, SAMPLE_BELOW)]
 
 
-def likely(sets: DataFrame) -> DataFrame:
-    """The rows of ``sets`` (id, size, sample) that can be similar to another one.
+def likely(sets: DataFrame, samples: DataFrame) -> DataFrame:
+    """The rows of ``sets`` (key, id, size) that can be similar to another one, by ``samples`` (id, sample).
 
     Linked texts share at least 85% of the larger one's shingles. So a text is linked with none
     if more than 15% of its shingles are in no other text, be it in the sample alone.
     """
-    seen = sets.select("id", F.explode("sample").alias("shingle"))
+    seen = samples.join(small_side(sets.select("id")), "id", "left_semi").select("id", F.explode("sample").alias("shingle"))
     own = seen.groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("id")).where("n = 1")
     own = own.groupBy("id").agg(F.count("*").alias("own"))
     spare = F.col("size") * (100 - PERCENT)
@@ -121,11 +121,14 @@ def remaining(block: DataFrame) -> DataFrame:
     """
     open_columns = block.groupBy("shingle").agg((F.min("root") != F.max("root")).alias("open")).where("open")
     rows = pin(block.join(open_columns, "shingle", "left_semi"))
+    own = rows.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("place", "shingle"))).alias("own"))
+    rows = pin(rows.join(own, "id").withColumn("own", F.transform("own", lambda s: s.shingle)))
     x, y = rows.alias("x"), rows.alias("y")
     left = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place"))
     met = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.id") < F.col("y.id")) & (F.col("x.root") != F.col("y.root"))
-    found = x.join(y, met & _reaches(left, F.col("x.size") + F.col("y.size")))
-    return found.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+    first = F.element_at(F.array_intersect("x.own", "y.own"), 1) == F.col("x.shingle")
+    found = x.join(y, met & _reaches(left, F.col("x.size") + F.col("y.size")) & first)
+    return found.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
 
 
 def linked(pairs: DataFrame, matrix: DataFrame) -> DataFrame:
@@ -138,7 +141,7 @@ def linked(pairs: DataFrame, matrix: DataFrame) -> DataFrame:
 def classes(matrix: DataFrame) -> DataFrame:
     """(key, root) of every text that is linked with others; root is the least id it can reach.
 
-    Members of a column first meet its smallest text alone, then four drawn ones, which links
+    Members of a column first meet its smallest text alone, then eight drawn ones, which links
     large groups at few pairs; pairs within a class need not be compared any more.
     """
     block = pin(rare_block(matrix))
@@ -166,9 +169,9 @@ def link_documents(docs: DataFrame, text: str = "text", order: str = "doc_id") -
     """
     texts = docs.select(text_key(text).alias("key"), text_or_empty(text).alias("text"))
     found = _per_text(texts, "key", "key binary, size int, sample array<long>", _sampled)
-    single = found.groupBy("key").agg(F.first("size").alias("size"), F.first("sample").alias("sample"))
-    sets = pin(single.withColumn("id", F.monotonically_increasing_id()))
-    some = small_side(pin(likely(sets).select("key", "id")))
+    found = pin(found.withColumn("id", F.monotonically_increasing_id()))
+    sets = pin(found.groupBy("key").agg(F.min("id").alias("id"), F.max("size").alias("size")))
+    some = small_side(pin(likely(sets, found.select("id", "sample")).select("key", "id")))
     chosen = texts.join(some, "key").groupBy("id").agg(F.first("text").alias("text"))
     matrix = pin(incidence(_per_text(chosen, "id", "id long, shingles array<long>", lambda s: (s,))))
     roots = classes(matrix).withColumnRenamed("key", "id")

@@ -34,38 +34,49 @@ def quarantine_consumer(clock: dt.datetime | None = None):
     return consume
 
 
-APPEND_TABLE = "deduplicated_rows"
+APPEND_TABLE, ARRIVALS_TABLE = "deduplicated_rows", "first_arrivals"
 
 
 def idempotent_append_consumer():
     """Append each content (source_system + 52 canonical columns) the first time it arrives.
 
-    Within a batch the first file in landing order (landing day, then file name) brings it;
-    content already in the table from any earlier batch is skipped by an anti-join on the
-    content hash, so replayed files and re-sent rows never add a row twice.
+    Content that an earlier batch brought is skipped, so replayed files and re-sent rows never add
+    a row twice. Which file brought it first is kept apart: each batch notes, per content, its
+    first file in landing order (landing day, then file name), and the least of these notes
+    counts. So neither the order nor the size of batches changes the table.
     """
 
     def consume(wide: DataFrame, source: Source, batch_id: int, lake: Lake) -> None:
-        path = lake.table("append", APPEND_TABLE)
-        rows = wide.select(
-            *CANONICAL_COLUMNS, "source_system", "file_name", "content_hash",
-            landing_date("landing_file").alias("__day"),
-        )
-        first = rows.groupBy("source_system", "content_hash").agg(
-            F.min_by(F.struct(*CANONICAL_COLUMNS, "file_name"), F.struct("__day", "file_name")).alias("__r")
-        ).select("source_system", "content_hash", "__r.*")
-        spark = wide.sparkSession
-        # content keys include the source, so only this source's partitions can hold a match;
-        # they are written by this source's stream alone, one batch after another
-        own = f"{path}/source_system={source.source_system}"
-        if path_exists(spark, own):
-            seen = spark.read.parquet(own).select("content_hash")
-            first = first.join(seen, ["content_hash"], "left_anti")
-        write_batch_once(first.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path, source.source_system, batch_id)
+        rows, arrivals = lake.table("append", APPEND_TABLE), lake.table("append", ARRIVALS_TABLE)
+        arrival = F.struct(landing_date("landing_file").alias("landing_day"), "file_name")
+        # rows with equal hashes are equal, so any one of them will do
+        first = wide.groupBy("source_system", "content_hash").agg(
+            F.min(arrival).alias("arrival"), F.first(F.struct(*CANONICAL_COLUMNS)).alias("content")
+        ).withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
+        try:
+            new = first.select("source_system", "batch_id", "content_hash", "content.*")
+            # content keys include the source, so only this source's other batches can hold a match
+            own = f"{rows}/source_system={source.source_system}"
+            if path_exists(wide.sparkSession, own):
+                stored = wide.sparkSession.read.parquet(own).where(F.col("batch_id") != batch_id)
+                new = new.join(stored.select("content_hash"), "content_hash", "left_anti")
+            write_batch_once(new, rows, source.source_system, batch_id)
+            write_batch_once(first.select("source_system", "batch_id", "content_hash", "arrival.*"), arrivals, source.source_system, batch_id)
+        finally:
+            first.unpersist()
 
     return consume
 
 
+def read_appended(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Every content once, with the first file that brought it and that file's batch."""
+    noted = read_partitioned(spark, lake.table("append", ARRIVALS_TABLE))
+    first = noted.groupBy("source_system", "content_hash").agg(F.min(F.struct("landing_day", "file_name", "batch_id")).alias("first"))
+    rows = read_partitioned(spark, lake.table("append", APPEND_TABLE)).drop("batch_id")
+    found = rows.join(first, ["source_system", "content_hash"])
+    return found.select("source_system", *CANONICAL_COLUMNS, "first.file_name", "first.batch_id")
+
+
 CHANGE_LOG_TABLE = "visit_changes"
 
 

@@ -12,7 +12,7 @@ from tributary.functions.parse import parse_timestamp
 from tributary.functions.rules import SILVER_TABLE_RULES, all_rules, failed_rules, row_rules
 from tributary.operators.lineage import run_clock
 from tributary.plans.model import CANONICAL_COLUMNS
-from tributary.plans.silver import Silver
+from tributary.plans.silver import CORES, Silver
 
 REFERENCE_RULES = ("doctor_exists", "hospital_exists", "medication_exists")
 
@@ -173,6 +173,42 @@ def run_metrics(
     )
 
 
+#: The ids without which a canonical row gives no row of a bronze table.
+BRONZE_IDS = {
+    "bronze_hospital": ("hospital_id",), "bronze_user": ("owner_id", "doctor_id"), "bronze_pet": ("pet_id",),
+    "bronze_visit": ("visit_id",), "bronze_invoice": ("invoice_id",),
+}
+
+
+def table_counts(canonical: DataFrame) -> DataFrame:
+    """What each bronze and silver table reads from canonical rows, per source, in one pass.
+
+    Returns job_name, pipeline_name (the table), source_system, rows_read, rows_failed (no id) and
+    rows_quarantined (an id, but a rule of the silver table broken). A table that stacks two
+    roles reads each row twice.
+    """
+    sums: dict[str, Column] = {}
+    for table, ids in BRONZE_IDS.items():
+        missing = sum((F.col(i).isNull().cast("long") for i in ids), F.lit(0))
+        sums[f"bronze_refresh.{table}"] = _counted(F.lit(len(ids)), missing, F.lit(0))
+    for table, core in CORES.items():
+        known = F.col(core.id_col).isNotNull()
+        broken = known & ~F.coalesce(core.passes(), F.lit(False))
+        sums[f"silver_refresh.{table}"] = _counted(F.lit(1), (~known).cast("long"), broken.cast("long"))
+    flat = [F.sum(c[k]).alias(f"{name}.{k}") for name, c in sums.items() for k in ("read", "failed", "quarantined")]
+    totals = canonical.groupBy("source_system").agg(*flat)
+    rows = [
+        F.struct(*[F.lit(part).alias(n) for n, part in zip(("job_name", "pipeline_name"), name.split("."))],
+                 *[F.col(f"`{name}.{k}`").alias(f"rows_{k}") for k in ("read", "failed", "quarantined")])
+        for name in sums
+    ]
+    return totals.select("source_system", F.inline(F.array(*rows)))
+
+
+def _counted(read: Column, failed: Column, quarantined: Column) -> dict[str, Column]:
+    return {"read": read.cast("long"), "failed": failed.cast("long"), "quarantined": quarantined.cast("long")}
+
+
 # (table, foreign key column, referenced table, referenced key)
 FOREIGN_KEYS = (
     ("visit_fact", "pet_key", "pet_master", "pet_key"),

@@ -28,7 +28,7 @@ from tributary.plans.bronze import BRONZE_COMMENTS, BRONZE_TABLES, extract_entit
 from tributary.plans.model import CANONICAL_COLUMNS, WIDE_COLUMNS
 from tributary.sources.csv_files import assemble, folder_glob, number_lines, scan_landed, split_headers
 from tributary.sources.registry import Source, dialect_maps, enabled_sources
-from tributary.streaming.lake import Lake, register_table, write_batch_once
+from tributary.streaming.lake import Lake, path_exists, read_partitioned, register_table, write_batch_once
 
 # consumer(wide_batch, source, batch_id, lake) -> None
 Consumer = Callable[[DataFrame, Source, int, Lake], None]
@@ -83,14 +83,9 @@ class IngestStream:
                 # the name points at another lake's folder: re-point the catalog entry (an
                 # external table, so dropping it removes no data)
                 self.spark.sql(f"DROP TABLE {table}")
-            probe = self._bronze_probe(table)
+            probe = empty_bronze(self.spark, table)
             register_table(self.spark, table, probe, path, BRONZE_COMMENTS[table], {"quality": "bronze"})
 
-    def _bronze_probe(self, table: str) -> DataFrame:
-        empty = self.spark.createDataFrame([], ", ".join(f"`{c}` string" for c in [*WIDE_COLUMNS, "source_system", "file_name"]))
-        out = extract_entity(stamp_wide(empty), BRONZE_TABLES[table])
-        return out.withColumn("batch_id", F.lit(0).cast("bigint"))
-
     def _handle(self, source: Source, mapping: Mapping[str, str]):
         lake = self.lake
 
@@ -153,8 +148,6 @@ def _location(spark: SparkSession, table: str) -> str:
 
 def read_hub(spark: SparkSession, lake: Lake) -> DataFrame:
     """The wide hub table (empty with the right columns if nothing was ingested)."""
-    from tributary.streaming.lake import path_exists, read_partitioned
-
     path = lake.table("hub", WIDE_TABLE)
     if not path_exists(spark, path):
         cols = [*WIDE_COLUMNS, "file_name", "content_hash", "landing_file", "source_system"]
@@ -162,7 +155,15 @@ def read_hub(spark: SparkSession, lake: Lake) -> DataFrame:
     return read_partitioned(spark, path)
 
 
-def read_bronze(spark: SparkSession, lake: Lake, table: str) -> DataFrame:
-    from tributary.streaming.lake import read_partitioned
+def empty_bronze(spark: SparkSession, table: str) -> DataFrame:
+    """A bronze table's columns, without rows."""
+    empty = spark.createDataFrame([], ", ".join(f"`{c}` string" for c in [*WIDE_COLUMNS, "source_system", "file_name"]))
+    return extract_entity(stamp_wide(empty), BRONZE_TABLES[table]).withColumn("batch_id", F.lit(0).cast("bigint"))
 
-    return read_partitioned(spark, lake.table("bronze", table))
+
+def read_bronze(spark: SparkSession, lake: Lake, table: str) -> DataFrame:
+    """A bronze table, with its columns even if no source has rows for it."""
+    path, empty = lake.table("bronze", table), empty_bronze(spark, table)
+    if not path_exists(spark, path):
+        return empty
+    return spark.read.schema(empty.schema).parquet(path)

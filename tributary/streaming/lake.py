@@ -16,7 +16,6 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -113,14 +112,42 @@ def read_partitioned(spark: SparkSession, table_path: str, schema: str | None =
 
 def publish_version(df: DataFrame, table_path: str, version: str) -> str:
     """Write ``df`` to a new version folder and point the table at it."""
-    spark = df.sparkSession
+    target = _write_version(df, table_path, version)
+    _point_at(df.sparkSession, table_path, version, target)
+    return target
+
+
+def _write_version(df: DataFrame, table_path: str, version: str) -> str:
     target = f"{table_path}/v={version}"
-    if not path_exists(spark, f"{target}/_SUCCESS"):  # a failed attempt leaves no marker
+    if not path_exists(df.sparkSession, f"{target}/_SUCCESS"):  # a failed attempt leaves no marker
         df.write.mode("overwrite").parquet(target)
-    write_text(spark, f"{table_path}/_current", json.dumps({"version": version, "path": target}))
     return target
 
 
+def _point_at(spark: SparkSession, table_path: str, version: str, target: str) -> None:
+    write_text(spark, f"{table_path}/_current", json.dumps({"version": version, "path": target}))
+
+
+def publish_layer(spark: SparkSession, lake: Lake, layer: str, tables: dict[str, DataFrame], version: str) -> None:
+    """Write all tables of a layer, then switch them at once: readers of :func:`read_layer` never mix versions."""
+    paths = {name: _write_version(df, lake.table(layer, name), version) for name, df in tables.items()}
+    write_text(spark, lake.table(layer, "_current"), json.dumps({"version": version, "paths": paths}))
+    for name, path in paths.items():
+        _point_at(spark, lake.table(layer, name), version, path)
+
+
+def layer_version(spark: SparkSession, lake: Lake, layer: str) -> str | None:
+    """The version that a layer's tables were last published under, or None."""
+    pointer = read_text(spark, lake.table(layer, "_current"))
+    return json.loads(pointer)["version"] if pointer else None
+
+
+def read_layer(spark: SparkSession, lake: Lake, layer: str) -> dict[str, DataFrame]:
+    """All tables of a layer, from one and the same version; none if none was published."""
+    pointer = read_text(spark, lake.table(layer, "_current"))
+    return {name: spark.read.parquet(path) for name, path in json.loads(pointer)["paths"].items()} if pointer else {}
+
+
 def read_current(spark: SparkSession, table_path: str) -> DataFrame | None:
     """The published version of a versioned table, or None if none is published."""
     pointer = read_text(spark, f"{table_path}/_current")
@@ -155,6 +182,3 @@ def register_table(
     if path_exists(spark, location):
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
-
-def empty_like(df: DataFrame) -> DataFrame:
-    return df.limit(0).select(*[F.col(c) for c in df.columns])

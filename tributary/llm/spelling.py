@@ -92,13 +92,17 @@ def _fork(path: str) -> Column:
     return F.expr(f"xxhash64(left({path}, depth), substring({path}, depth + 2, 1))").alias("fork")
 
 
-def _depths(ways: DataFrame, first: Column) -> DataFrame:
-    return ways.select("path", F.explode(F.sequence(first, F.length("path") - 2)).alias("depth"))
+def _depths(ways: DataFrame) -> DataFrame:
+    """Each way at every depth that can have an edit."""
+    return ways.select("path", F.explode(F.sequence("begin", F.length("path") - 2)).alias("depth"))
 
 
 def edges(ways: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The tries as two tables: letters that lead on from each fork, and all nodes."""
-    cells = _depths(ways, F.lit(1))
+    """The tries as two tables: letters that lead on from each fork, and all nodes.
+
+    Both leave out the beginning of each word, where no edit of its way and so no walk to it begins.
+    """
+    cells = _depths(ways)
     forks = cells.select(_fork("path"), F.expr("substring(path, depth + 1, 1)").alias("letter")).distinct()
     return forks, cells.select(_node("path", "depth + 2").alias("node")).distinct()
 
@@ -115,7 +119,7 @@ def first_edits(ways: DataFrame, forks: DataFrame) -> DataFrame:
     Additions are what the other word of a pair leaves out; of two words that a replacement
     joins, the one with the lesser letter finds the other.
     """
-    own = _depths(ways, F.col("begin"))
+    own = _depths(ways)
     replaced = own.withColumn("fork", _fork("path")).join(forks, "fork").where("letter > substring(path, depth + 1, 1)")
     shorter = own.where("substring(path, depth + 1, 1) <> substring(path, depth + 2, 1)")
     at = F.col("depth").alias("at")

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tributary.plans import history, keys, quality
 from tributary.plans.silver import Silver
+from tributary.session import run_folder
 from tributary.sources.exports import Tables, canonical_rows
+from tributary.streaming import audit
+from tributary.streaming.lake import Lake
 
 
 def silver_of(spark: SparkSession, tables_dir: str) -> Silver:
@@ -67,9 +68,9 @@ def expect_references(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.expect_references(s.rows, s)
 
 
-def quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows rejected from each silver table, with reasons and the raw row."""
-    return quality.quarantine(canonical_rows(Tables(spark, tables_dir)))
+def quarantine(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Rows rejected from each silver table, with reasons and the raw row, appended to ``lake``'s quarantine."""
+    return audit.append_quarantine(canonical_rows(Tables(spark, tables_dir)), lake or Lake(run_folder(spark, "lake")))
 
 
 def quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,10 +79,11 @@ def quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.quality_summary(canonical_rows(Tables(spark, tables_dir)), s)
 
 
-def run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-source row accounting of one visit_fact build."""
-    start = dt.datetime.now(dt.timezone.utc)
-    return quality.run_metrics(canonical_rows(Tables(spark, tables_dir)), start)
+def run_metrics(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Row accounting of one visit_fact build per source, appended to ``lake``'s run metrics."""
+    t = Tables(spark, tables_dir)
+    systems = [s.source_system for s in t.sources()]
+    return audit.audited_build(canonical_rows(t), systems, lake or Lake(run_folder(spark, "lake")))
 
 
 def referential_integrity_report(spark: SparkSession, tables_dir: str) -> DataFrame:

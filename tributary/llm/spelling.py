@@ -93,7 +93,7 @@ def _fork(path: str) -> Column:
 
 
 def _depths(ways: DataFrame) -> DataFrame:
-    """Each way at every depth that can have an edit."""
+    """Each way at every depth from its first possible edit to its end."""
     return ways.select("path", F.explode(F.sequence("begin", F.length("path") - 2)).alias("depth"))
 
 
@@ -119,7 +119,7 @@ def first_edits(ways: DataFrame, forks: DataFrame) -> DataFrame:
     Additions are what the other word of a pair leaves out; of two words that a replacement
     joins, the one with the lesser letter finds the other.
     """
-    own = _depths(ways)
+    own = _depths(ways).where("depth < length(path) - 2")  # there, only the end marks are left
     replaced = own.withColumn("fork", _fork("path")).join(forks, "fork").where("letter > substring(path, depth + 1, 1)")
     shorter = own.where("substring(path, depth + 1, 1) <> substring(path, depth + 2, 1)")
     at = F.col("depth").alias("at")
@@ -173,12 +173,12 @@ def long_pairs(words: DataFrame) -> DataFrame:
 
 def near_words(words: DataFrame) -> DataFrame:
     """All pairs (word, near), both ways round, of ``words`` that are one edit apart."""
-    ways = pin(_ways(words.where(F.length("word") <= LONG)))
+    ways = _ways(words.where(F.length("word") <= LONG))
     forks, nodes = edges(ways)
     found = walk(first_edits(ways, forks), nodes).select(_word("path").alias("a"), _word("near").alias("b"))
-    found = found.unionByName(long_pairs(words.where(F.length("word") >= LONG)))
+    found = found.unionByName(long_pairs(words.where(F.length("word") >= LONG))).distinct()
     both = F.explode(F.array(F.struct(F.col("a").alias("word"), F.col("b").alias("near")), F.struct(F.col("b").alias("word"), F.col("a").alias("near"))))
-    return found.select(both.alias("p")).select("p.*").distinct()
+    return found.select(both.alias("p")).select("p.*")
 
 
 def follow(forms: DataFrame) -> DataFrame:

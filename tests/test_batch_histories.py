@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from tributary.functions.keys import content_hash
 from tributary.functions.text import landing_date
-from tributary.plans.history import owner_history, payment_status_history
+from tributary.plans.history import owner_history, payment_status_history, visit_changes, visit_scd1
 from tributary.plans.model import CANONICAL_COLUMNS
 from tributary.sources.exports import Tables, canonical_rows
 from tributary.sources.registry import Source
-from tributary.streaming.consumers import idempotent_append_consumer, read_appended
-from tributary.streaming.histories import OWNERS, PAYMENT_STATUS
-from tributary.streaming.lake import Lake
+from tributary.streaming.consumers import dedup_stream, idempotent_append_consumer, read_appended
+from tributary.streaming.histories import OWNERS, PAYMENT_STATUS, VISITS
+from tributary.streaming.lake import Lake, write_batch_once
 
 SOURCE = Source("hospital_e", "raw/hospital_e", "hospital_e")
 
@@ -34,7 +34,11 @@ def same_rows(got, want) -> bool:
     return got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
 
 
-@pytest.mark.parametrize(("table", "build"), [(PAYMENT_STATUS, payment_status_history), (OWNERS, owner_history)])
+def latest_visits(rows):
+    return visit_scd1(None, visit_changes(rows))
+
+
+@pytest.mark.parametrize(("table", "build"), [(PAYMENT_STATUS, payment_status_history), (OWNERS, owner_history), (VISITS, latest_visits)])
 def test_late_rows_rewrite_few_buckets_and_give_the_full_history(spark, rows, table, build):
     lake = new_lake()
     sent = rows.where(f"{table.key} IS NOT NULL").groupBy(table.key).agg(F.count_distinct("landing_file").alias("n"), F.max("landing_file").alias("last"))
@@ -67,3 +71,33 @@ def test_appended_rows_do_not_depend_on_batches(spark, rows):
     first = F.min_by("file_name", F.struct(landing_date("landing_file"), "file_name")).alias("file_name")
     wanted = some.groupBy("source_system", *CANONICAL_COLUMNS).agg(first)
     assert all(same_rows(t, wanted) for t in tables)
+
+
+def test_latest_visits_take_no_more_files_with_more_batches(spark, rows):
+    some = rows.where(F.xxhash64("file_name") % 10 == 0).cache()
+    files = [r.landing_file for r in some.select("landing_file").distinct().orderBy("landing_file").collect()]
+    counts = []
+    for limit in (len(files), 1 + len(files) // 6):
+        lake = new_lake()
+        for batch, at in enumerate(range(0, len(files), limit)):
+            VISITS.consume(some.where(F.col("landing_file").isin(files[at : at + limit])), SOURCE, batch, lake)
+        assert same_rows(VISITS.read(spark, lake), latest_visits(some))
+        counts.append(len(glob.glob(f"{VISITS.paths(lake)[1]}/*/*/*.parquet")))
+    assert counts[0] == counts[1]
+
+
+def test_stream_drops_copies_that_arrive_after_a_restart(spark, rows):
+    lake = new_lake()
+    first = rows.where(F.xxhash64("visit_id") % 20 == 0).cache()
+    batch = lambda df, n: write_batch_once(df.withColumn("batch_id", F.lit(n).cast("bigint")), lake.table("hub", "wide"), "hospital_e", n)
+    other = rows.where(F.xxhash64("visit_id") % 20 == 1)
+    batch(first.unionByName(first), 0)
+    schema = spark.read.parquet(lake.table("hub", "wide")).schema
+    store = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    for n, more in enumerate([None, first, first.unionByName(other)]):
+        if more is not None:
+            batch(more, n)
+        found = dedup_stream(spark, lake, schema)  # each call stops at the end of what is there
+        whole = first if n < 2 else first.unionByName(other)
+        assert same_rows(found, whole.select(*CANONICAL_COLUMNS, "source_system", "file_name").distinct())
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == store

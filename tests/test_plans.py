@@ -34,3 +34,16 @@ def test_scans_prune_columns_and_push_filters(spark, tables_dir):
     assert "PushedFilters: [IsNotNull(visit_id)" in plan
     assert "ReadSchema: struct<landing_file:string,visit_id:string,visit_date:string" in plan
     assert "owner_first_name" not in plan  # columns a job does not use are never read
+
+
+def test_quality_summary_never_shuffles_whole_rows(spark, tables_dir):
+    plan = _plan(silver.quality_summary(spark, tables_dir))
+    exchanges = [part for part in plan.split("\n\n") if ") Exchange" in part]
+    assert exchanges and not any("owner_address" in part and "diagnosis_description" in part for part in exchanges)
+
+
+def test_type_inference_generates_rows_only_from_totals(spark, tables_dir):
+    tree = _plan(ingest.csv_type_inference(spark, tables_dir)).split("\n\n")[0].splitlines()
+    below = [any("HashAggregate" in line or "ObjectHashAggregate" in line for line in tree[i:]) for i, line in enumerate(tree) if "Generate" in line]
+    scans = [i for i, line in enumerate(tree) if "Scan" in line]
+    assert len(below) == len(scans) and all("Generate" not in line for i in scans for line in tree[i - 2 : i])

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tributary.functions.keys import surrogate_key
+from tributary.functions.keys import content_hash, surrogate_key
 from tributary.functions.parse import parse_timestamp
 from tributary.functions.rules import SILVER_TABLE_RULES, all_rules, failed_rules, row_rules
 from tributary.operators.lineage import run_clock
@@ -17,16 +17,17 @@ from tributary.plans.silver import CORES, Silver
 REFERENCE_RULES = ("doctor_exists", "hospital_exists", "medication_exists")
 
 
-def distinct_in_file(canonical: DataFrame) -> DataFrame:
-    """Canonical rows with exact copies within one file collapsed (NULLs equal)."""
-    keep = [*CANONICAL_COLUMNS, "source_system", "file_name"]
-    extra = [c for c in canonical.columns if c not in keep]
-    if not extra:
-        return canonical.distinct()
-    # carry the other columns (landing_file, legacy fields) from one copy
-    return canonical.groupBy(*keep).agg(
-        F.min(F.struct(*[F.col(c) for c in extra])).alias("__rest")
-    ).select(*keep, *[F.col(f"__rest.{c}").alias(c) for c in extra])
+def checked_in_file(canonical: DataFrame) -> DataFrame:
+    """Per distinct row of each file: the row rules' outcomes and the ids that reference rules need.
+
+    Copies are found by a hash of the 52 canonical columns (NULLs equal), which takes their place
+    before rows are shuffled.
+    """
+    outcomes = [F.coalesce(passes, F.lit(False)).alias(name) for name, passes in row_rules().items()]
+    return canonical.select(
+        "source_system", "file_name", content_hash(list(CANONICAL_COLUMNS)).alias("content_hash"),
+        "doctor_id", "hospital_id", "medication_name", *outcomes,
+    ).distinct()
 
 
 def expect_rows(canonical: DataFrame) -> DataFrame:
@@ -126,11 +127,9 @@ def quarantine(canonical: DataFrame, clock: dt.datetime | None = None, carry: tu
 
 def quality_summary(canonical: DataFrame, silver: Silver) -> DataFrame:
     """Rows passing and failing each of the nine rules, per source (distinct rows per file)."""
-    rows = with_reference_flags(distinct_in_file(canonical), silver)
-    rules: dict[str, Column] = {**row_rules(), **{n: F.col(n) for n in REFERENCE_RULES}}
-    aggs = [F.count(F.lit(1)).alias("__n")] + [
-        F.count_if(F.coalesce(expr, F.lit(False))).alias(name) for name, expr in rules.items()
-    ]
+    rows = with_reference_flags(checked_in_file(canonical), silver)
+    rules = [*row_rules(), *REFERENCE_RULES]
+    aggs = [F.count(F.lit(1)).alias("__n"), *[F.count_if(F.col(name)).alias(name) for name in rules]]
     per_source = rows.groupBy("source_system").agg(*aggs)
     long = per_source.select(
         "source_system", "__n",

@@ -158,40 +158,44 @@ def late_arrival_report(exports: Mapping[str, DataFrame], maps: Mapping[str, Map
     return union_all_by_name(parts)
 
 
-# Candidate types, tried in this order; the first that every non-NULL value satisfies wins.
-_BIGINT = r"^-?[0-9]+$"
-_DOUBLE = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+#: A bit for each candidate type, in the order in which they are tried.
+_BIGINT, _DOUBLE, _DATE, _TIMESTAMP = 1, 2, 4, 8
+
+
+def _ruled_out(v: Column) -> Column:
+    """The candidate types that a text is not a value of, added up; most text is told by its first character."""
+    every = _BIGINT + _DOUBLE + _DATE + _TIMESTAMP
+    day = v.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & F.try_to_date(v, "yyyy-MM-dd").isNotNull()
+    instant = v.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z")
+    instant = instant & F.try_to_timestamp(v, F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull()
+    return (
+        F.when(~F.substring(v, 1, 1).between("-", "9"), every)
+        .when(v.rlike(r"^-?[0-9]+\z"), every - _DOUBLE - F.when(v.try_cast("bigint").isNotNull(), _BIGINT).otherwise(0))
+        .when(v.rlike(r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"), every - _DOUBLE)
+        .when(day, every - _DATE)
+        .when(instant, every - _TIMESTAMP)
+        .otherwise(every)
+    )
 
 
 def csv_type_inference(exports: Mapping[str, DataFrame]) -> DataFrame:
-    """Per source and column: the narrowest type all non-NULL values satisfy, and their count."""
+    """Per source and column: the narrowest type all non-NULL values satisfy, and their count.
+
+    Each column has one mergeable aggregate, the types that any of its values rules out, so a
+    source is read once and every task sends a single row. The types are tried in one function over
+    the array of values: written out for each column, they exceed what the JVM compiles.
+    """
     parts = []
     for source, df in exports.items():
         cols = [c for c in df.columns if c != "landing_file"]
-        long = _melt(df, cols, [])
-        v = F.col("value")
-        is_bigint = v.rlike(_BIGINT) & v.try_cast("bigint").isNotNull()
-        is_double = v.rlike(_DOUBLE)
-        is_date = v.rlike(_DATE) & F.try_to_date(v, "yyyy-MM-dd").isNotNull()
-        is_ts = v.rlike(_TIMESTAMP) & F.try_to_timestamp(v, F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull()
-        agg = long.where(v.isNotNull()).groupBy("column_name").agg(
-            F.count(F.lit(1)).alias("non_null"),
-            F.bool_and(is_bigint).alias("b"), F.bool_and(is_double).alias("d"),
-            F.bool_and(is_date).alias("dt"), F.bool_and(is_ts).alias("ts"),
-        )
-        names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
-        full = names.join(agg, "column_name", "left")
-        inferred = (
-            F.when(F.coalesce("non_null", F.lit(0)) == 0, "string")
-            .when(F.col("b"), "bigint").when(F.col("d"), "double")
-            .when(F.col("dt"), "date").when(F.col("ts"), "timestamp").otherwise("string")
-        )
+        values = F.array(*[F.col(f"`{c}`").cast("string") for c in cols])
+        unfit = df.select(F.transform(values, lambda v: F.when(v.isNotNull(), _ruled_out(v))).alias("unfit"))
+        each = lambda form: ", ".join(form.format(i) for i in range(len(cols)))
+        totals = unfit.select(F.expr(f"array({each('bit_or(unfit[{0}])')})"), F.expr(f"array({each('count(unfit[{0}])')})")).toDF("out", "non_null")
+        found = totals.select(F.inline(F.arrays_zip(F.lit(cols), "out", "non_null"))).toDF("column_name", "out", "non_null")
+        fits = lambda bit: F.col("out").bitwiseAND(F.lit(bit)) == 0
+        inferred = F.when(fits(_BIGINT), "bigint").when(fits(_DOUBLE), "double").when(fits(_DATE), "date").when(fits(_TIMESTAMP), "timestamp")
         parts.append(
-            full.select(
-                F.lit(source).alias("source_system"), "column_name", inferred.alias("inferred_type"),
-                F.coalesce("non_null", F.lit(0)).cast("bigint").alias("non_null"),
-            )
+            found.select(F.lit(source).alias("source_system"), "column_name", inferred.otherwise("string").alias("inferred_type"), "non_null")
         )
     return union_all_by_name(parts)

@@ -7,13 +7,14 @@ writes its own table write-once per (source_system, batch_id).
 from __future__ import annotations
 
 import datetime as dt
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.functions.keys import content_hash
 from tributary.functions.text import landing_date
-from tributary.plans import history, quality
+from tributary.plans import quality
 from tributary.plans.model import CANONICAL_COLUMNS, WIDE_COLUMNS
 from tributary.sources.registry import Source
 from tributary.streaming.lake import Lake, path_exists, read_partitioned, write_batch_once
@@ -77,46 +78,38 @@ def read_appended(spark: SparkSession, lake: Lake) -> DataFrame:
     return found.select("source_system", *CANONICAL_COLUMNS, "first.file_name", "first.batch_id")
 
 
-CHANGE_LOG_TABLE = "visit_changes"
-
-
-def scd1_change_log_consumer():
-    """Merge each batch's visit versions into the type 1 target, merge-on-read.
-
-    The batch is pre-merged (one row per key) and appended as its own partition; the current
-    target is the type 1 merge over all partitions. Because the merge keeps the newest version
-    and the earliest created time, it is associative and commutative: any batch split or
-    arrival order gives the same target, and per-batch cost is proportional to the batch.
-    """
-
-    def consume(wide: DataFrame, source: Source, batch_id: int, lake: Lake) -> None:
-        merged = history.visit_scd1(None, history.visit_changes(wide))
-        write_batch_once(
-            merged.withColumn("batch_id", F.lit(batch_id).cast("bigint")),
-            lake.table("history", CHANGE_LOG_TABLE), source.source_system, batch_id,
-        )
-
-    return consume
-
-
-def read_scd1_target(spark: SparkSession, lake: Lake) -> DataFrame:
-    log = read_partitioned(spark, lake.table("history", CHANGE_LOG_TABLE))
-    return history.visit_scd1_result(history.visit_scd1(None, log.drop("batch_id")))
-
-
 def dedup_key(columns: list[str]) -> F.Column:
     """Null-safe hash of the named columns taken in sorted name order, so the key does not
     depend on the order in which a caller lists them."""
     return content_hash(sorted(columns))
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str):
+    """Give a setting another value for a while."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def dedup_stream(spark: SparkSession, lake: Lake, hub_schema, max_files: int = 1000):
     """Stateful streaming de-duplication of canonical rows over the wide hub.
 
     Seen rows are remembered in the checkpointed state store across micro-batches and
     restarts; the key is a hash of the sorted compared columns, so state holds 64-character
-    digests rather than whole rows. No watermark: a late repeat is still dropped. The result
-    is appended to a Parquet table whose sink log makes each micro-batch land once.
+    digests rather than whole rows. RocksDB keeps that state on local disks and its changes in
+    the checkpoint, so it may outgrow memory; a checkpoint keeps the store it began with. No
+    watermark: a late repeat is still dropped. The result is appended to a Parquet table whose
+    sink log makes each micro-batch land once.
     """
     cols = [*CANONICAL_COLUMNS, "source_system", "file_name"]
     stream = (
@@ -124,14 +117,13 @@ def dedup_stream(spark: SparkSession, lake: Lake, hub_schema, max_files: int = 1
         .option("basePath", lake.table("hub", "wide")).parquet(lake.table("hub", "wide"))
     )
     keyed = stream.select(*cols, dedup_key(cols).alias("__key")).dropDuplicates(["__key"]).drop("__key")
-    query = (
+    writer = (
         keyed.writeStream.format("parquet")
         .option("checkpointLocation", lake.checkpoint("dedup_stream", "all"))
         .option("path", lake.table("dedup", "dedup_stream"))
         .trigger(availableNow=True)
-        .start()
     )
+    with session_setting(spark, "spark.sql.streaming.stateStore.providerClass", ROCKSDB):
+        query = writer.start()  # a query keeps the settings that it starts with
     query.awaitTermination()
     return spark.read.parquet(lake.table("dedup", "dedup_stream"))
-
-

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,13 +22,41 @@ NEEDS = {"email": "@", "ip": ".", "phone": "+"}
 TERM = r"(?<!\p{L})\p{L}++"
 
 
+#: Running sums are taken within runs of this many values, then over the runs.
+RUN = 256
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running_sums(values: Column) -> Column:
+    """For each integer of an array, the sum up to and including it; the work grows with the array, not its square."""
+    zero = F.array(F.lit(0))
+    add = lambda sums, v: F.concat(sums, F.array(F.element_at(sums, -1) + v))
+    within = lambda start, run: F.slice(F.aggregate(run, F.array(start), add), 2, RUN)
+    total = lambda run: F.aggregate(run, F.lit(0), lambda n, v: n + v)
+
+    def over(runs: Column) -> Column:
+        starts = F.aggregate(F.transform(runs, total), zero, add)
+        return F.flatten(F.zip_with(F.slice(starts, 1, F.size(runs)), runs, within))
+
+    cut = lambda v: F.transform(F.sequence(F.lit(0), F.floor((F.size(v) - 1) / RUN).cast("int")), lambda k: F.slice(v, k * RUN + 1, RUN))
+    return bound(values, lambda v: F.when(F.size(v) > 0, bound(cut(v), over)).otherwise(v))
+
+
 def matches(text: Column, pattern: str | Column) -> Column:
     """All matches as structs of start, end (code points, end exclusive) and value."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.split(text, pattern, -1)
-    total = lambda parts: F.aggregate(parts, F.lit(0), lambda n, x: n + F.length(x))
-    place = lambda m, i: total(F.slice(between, 1, i + 1)) + total(F.slice(found, 1, i))
-    return F.transform(found, lambda m, i: F.struct(place(m, i).alias("start"), (place(m, i) + F.length(m)).alias("end"), m.alias("value")))
+    between = F.transform(F.split(text, pattern, -1), F.length)
+
+    def placed(found: Column) -> Column:
+        # a match starts behind the match before it and the text between them
+        steps = F.zip_with(F.slice(between, 1, F.size(found)), F.slice(F.concat(F.array(F.lit("")), found), 1, F.size(found)), lambda n, m: n + F.length(m))
+        return F.zip_with(running_sums(steps), found, lambda at, m: F.struct(at.alias("start"), (at + F.length(m)).alias("end"), m.alias("value")))
+
+    return bound(found, placed)
 
 
 def luhn(digits: Column) -> Column:
@@ -65,23 +95,50 @@ def entity_spans(text: Column) -> Column:
     return F.concat(*(of(kind, pattern) for kind, pattern in PATTERNS.items()))
 
 
+def windows(rows: DataFrame, size: int, reach: int) -> DataFrame:
+    """Cut texts into windows of ``size`` characters, each with its neighbours' text and the spans around it.
+
+    ``text`` begins ``at`` characters into the document; a window answers for the ends of spans
+    from ``low`` to below ``high``. ``size`` must exceed ``reach``. (Outer forms of exploding keep
+    Spark from computing the arrays once more to see whether they are empty.)
+    """
+    parts = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{size}}}+"), F.lit(0))
+
+    def window(parts: Column, i: Column) -> Column:
+        low, high = F.greatest("low", F.col("at") + i * size), F.least("high", F.col("at") + (i + 1) * size)
+        return F.struct(
+            (F.col("at") + F.greatest(i - 1, F.lit(0)) * size).alias("at"), low.alias("low"), high.alias("high"),
+            F.array_join(F.slice(parts, F.greatest(i, F.lit(1)), F.when(i == 0, 2).otherwise(3)), "").alias("text"),
+            F.filter("spans", lambda s: (s.end >= low - reach) & (s.start <= high + reach)).alias("spans"),
+        )
+
+    held = lambda i: (F.col("at") + i * size < F.col("high")) & (F.col("at") + (i + 1) * size > F.col("low"))
+    numbers = F.filter(F.sequence(F.lit(0), F.floor(F.length("text") / size).cast("int")), held)
+    cut = bound(parts, lambda p: F.transform(numbers, lambda i: window(p, i)))
+    return rows.select("key", "n", "size", F.inline_outer(F.filter(cut, lambda w: F.size(w.spans) > 0))).where("low IS NOT NULL")
+
+
 def neighbours(hits: DataFrame, reach: int) -> DataFrame:
-    """Words within ``reach`` characters of an entity, with their places."""
-    rows = hits.select("key", "text", "spans", "n", F.explode("spans").alias("entity"))
-    start, end = F.col("entity.start"), F.col("entity.end")
-    first = F.greatest(start - reach, F.lit(0))
-    sides = F.array(
-        F.struct(first.alias("at"), F.substring("text", first + 1, start - first).alias("part")),
-        F.struct(end.alias("at"), F.substring("text", end + 1, F.lit(reach)).alias("part")),
-    )
-    near = rows.select(
-        "key", "n", "spans", F.col("entity.value").alias("entity"), F.length("text").alias("size"), F.explode(sides).alias("side")
-    )
-    terms = near.select("key", "n", "spans", "entity", "size", "side", F.explode(matches(F.col("side.part"), TERM)).alias("term"))
+    """Words within ``reach`` characters of an entity, with their places.
+
+    Long texts are cut into windows first, large ones and then small ones, so that no word is held
+    against the entities of a whole text.
+    """
+    whole = hits.select("key", "n", F.length("text").alias("size"), F.lit(0).alias("at"), F.lit(0).alias("low"), (F.length("text") + 1).alias("high"), "text", "spans")
+    rows = windows(windows(whole, 512 * (reach + 1), reach), 8 * (reach + 1), reach)
+    own = lambda place: (place >= F.col("low")) & (place < F.col("high"))
+
+    def side(s: Column, begin: Column, stop: Column) -> Column:
+        return F.struct(s.value.alias("entity"), begin.alias("at"), F.substring("text", begin - F.col("at") + 1, stop - begin).alias("part"))
+
+    before = F.transform(F.filter("spans", lambda s: own(s.start)), lambda s: side(s, F.greatest(s.start - reach, F.lit(0)), s.start))
+    after = F.transform(F.filter("spans", lambda s: own(s.end)), lambda s: side(s, s.end, s.end + reach))
+    near = rows.select("key", "n", "spans", "size", F.explode_outer(F.concat(before, after)).alias("side"))
+    terms = near.select("key", "n", "spans", "size", "side", F.explode_outer(matches(F.col("side.part"), TERM)).alias("term"))
     begin, stop = F.col("side.at") + F.col("term.start"), F.col("side.at") + F.col("term.end")
     cut = ((F.col("term.start") == 0) & (begin > 0)) | ((F.col("term.end") == F.length("side.part")) & (stop < F.col("size")))
     inside = F.exists("spans", lambda s: (s.start < stop) & (s.end > begin))
-    return terms.where(~cut & ~inside).select("key", "n", "entity", F.lower("term.value").alias("term"), begin.alias("start"), stop.alias("end"))
+    return terms.where(~cut & ~inside).select("key", "n", "side.entity", F.lower("term.value").alias("term"), begin.alias("start"), stop.alias("end"))
 
 
 def revealing_terms(docs: DataFrame, hits: DataFrame, threshold: float, support: int, reach: int) -> DataFrame:

@@ -1,9 +1,10 @@
 """Spelling variants: words one edit apart, found by walking a trie that is kept as a table.
 
 The trie's edges are the prefixes of all words. A state is a word, the node it has reached and
-what is left of it; each level of the walk, of two letters, is one join of all states with the edges. To keep the
-walk away from the crowded top of the trie, each word is walked twice: forwards for edits in its
-second half, and backwards, through a trie of reversed words, for edits in its first half.
+what is left of it; each level of the walk is one join of all states with the edges. An edge spans
+four letters at first and twice as many on each further level, so that few joins reach the end. To
+keep the walk away from the crowded top of the trie, each word is walked twice: forwards for edits
+in its second half, and backwards, through a trie of reversed words, for edits in its first half.
 """
 
 from __future__ import annotations
@@ -128,13 +129,14 @@ def first_edits(ways: DataFrame, forks: DataFrame) -> DataFrame:
 
 def walk(states: DataFrame, nodes: DataFrame) -> DataFrame:
     """(path, near) of all states that the tree leads on to the end of a word."""
-    nodes, ends = pin(nodes), []
+    nodes, ends, letters = pin(nodes), [], 4
     ended = F.expr(f"depth >= length({NEAR}) - 1")
     while True:
-        led = states.withColumn("node", _node(NEAR, "depth + 2")).join(nodes, "node", "left_semi")
-        led = pin(led.select("path", "at", "letter", F.expr("depth + 2 AS depth")))
+        on = states.withColumn("depth", F.expr(f"least(depth + {letters}, length({NEAR}))"))
+        led = on.withColumn("node", _node(NEAR, "depth")).join(nodes, "node", "left_semi")
+        led = pin(led.select("path", "at", "letter", "depth"))
         ends.append(led.where(ended).select("path", F.expr(NEAR).alias("near")))
-        states = led.where(~ended)
+        states, letters = led.where(~ended), letters * 2
         if states.isEmpty():
             return reduce(DataFrame.unionByName, ends)
 

@@ -9,9 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tributary.plans.analytics import connected_components, visit_volume_forecast
+from tributary.plans.bronze import bronze_tables
 from tributary.plans.quality import run_metrics
-from tributary.sources.csv_files import SCAN_WIDTH
+from tributary.sources.csv_files import SCAN_WIDTH, write_landing_files
 from tributary.sources.exports import Tables, canonical_rows
+from tributary.streaming.ingest import IngestStream, read_bronze
+from tributary.streaming.lake import Lake
 from tributary.streaming.scan import read_landed
 
 
@@ -58,3 +61,29 @@ def test_one_phone_shared_by_a_third_of_all_owners(spark):
     shared = nodes.select("owner_key", F.when(F.col("owner_key") < 200, "p:1").otherwise(F.concat(F.lit("e:"), "owner_key")).alias("token"))
     found = connected_components(shared, nodes).groupBy("cluster_id").count().collect()
     assert sorted(r["count"] for r in found)[-2:] == [1, 200]
+
+
+def test_short_lines_and_line_breaks_are_counted_right(spark):
+    """Made-up lines: a count needs no value, yet quoted line breaks must not add rows."""
+    text = 'a,b,c\n1,"x\n""y"",\nz",2\n3\n"q\n",,\n'
+    rows = read_landed(spark, _land({"2024-01-01/f.csv": text}), ["c", "b", "a"])
+    assert rows.count() == 3
+    assert {(r.a, r.b, r.c) for r in rows.collect()} == {("1", 'x\n"y",\nz', "2"), ("3", None, None), ("q\n", None, None)}
+
+
+def test_columns_are_looked_up_per_file_not_per_row(spark):
+    rows = read_landed(spark, _land({"f.csv": "a,b\n1,2\n"}), ["b", "a"])
+    picked = rows._jdf.queryExecution().optimizedPlan().toString().splitlines()[0]
+    assert "array_position" not in picked
+
+
+def test_a_table_added_later_catches_up_from_the_hub(spark, tables_dir):
+    t, root = Tables(spark, tables_dir), tempfile.mkdtemp(prefix="land-", dir="/tmp")
+    lake = Lake(tempfile.mkdtemp(prefix="lake-", dir="/tmp"))
+    write_landing_files(t.export("hospital_e"), root).collect()
+    IngestStream(spark, root, lake, t.registry, t.dialect, ["hospital_e"], bronze=False).run()
+    IngestStream(spark, root, lake, t.registry, t.dialect, ["hospital_e"], bronze=["bronze_invoice"]).catch_up()
+    columns = ["invoice_id", "invoice_amount", "payment_status", "file_name"]
+    found = read_bronze(spark, lake, "bronze_invoice").select(columns)
+    wanted = bronze_tables(canonical_rows(t, ["hospital_e"]))["bronze_invoice"].select(columns)
+    assert found.count() == wanted.count() > 0 and found.exceptAll(wanted).isEmpty()

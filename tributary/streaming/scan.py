@@ -35,16 +35,12 @@ def scan_stream(
     table = lake.table("scan", source_system)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = number_lines(batch).persist()
-        try:
-            data, headers = split_headers(batch)
-            rows = assemble(data, F.broadcast(headers), columns).select(
-                file_base_name("file_path").alias("file_name"), *columns,
-                F.lit(source_system).alias("source_system"), F.lit(batch_id).cast("bigint").alias("batch_id"),
-            )
-            write_batch_once(rows, table, source_system, batch_id)
-        finally:
-            batch.unpersist()
+        data, headers = split_headers(number_lines(batch))
+        rows = assemble(data, headers, columns).select(
+            file_base_name("file_path").alias("file_name"), *columns,
+            F.lit(source_system).alias("source_system"), F.lit(batch_id).cast("bigint").alias("batch_id"),
+        )
+        write_batch_once(rows, table, source_system, batch_id)
 
     stream = scan_landed(spark, _files_of(source_dir), streaming=True, max_files=max_files)
     query = (

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tributary.plans.analytics import connected_components, visit_volume_forecast
 from tributary.plans.bronze import bronze_tables
 from tributary.plans.quality import run_metrics
-from tributary.sources.csv_files import SCAN_WIDTH, write_landing_files
+from tributary.sources.csv_files import SCAN_WIDTH, scan_landed, write_landing_files
 from tributary.sources.exports import Tables, canonical_rows
 from tributary.streaming.ingest import IngestStream, read_bronze
 from tributary.streaming.lake import Lake
@@ -77,6 +77,15 @@ def test_columns_are_looked_up_per_file_not_per_row(spark):
     assert "array_position" not in picked
 
 
+def test_a_scan_is_as_wide_as_the_widest_header(spark):
+    """Made-up files: commas in later lines don't widen the scan, and a blank line or a line break don't narrow it."""
+    folder = _land({"a.csv": "\na,b,c\n" + "1,2,3,,,,,,\n" * 3, "b.csv": "b\n7\n"})
+    assert scan_landed(spark, folder).columns == ["_c0", "_c1", "_c2", "_c3", "__path", "__line"]
+    assert {(r.a, r.b, r.c) for r in read_landed(spark, folder, ["a", "b", "c"]).collect()} == {("1", "2", "3"), (None, "7", None)}
+    broken = read_landed(spark, _land({"a.csv": '"a\nz",b,c\n1,2,3\n'}), ["a\nz", "c"])
+    assert [tuple(r)[:2] for r in broken.collect()] == [("1", "3")]
+
+
 def test_a_table_added_later_catches_up_from_the_hub(spark, tables_dir):
     t, root = Tables(spark, tables_dir), tempfile.mkdtemp(prefix="land-", dir="/tmp")
     lake = Lake(tempfile.mkdtemp(prefix="lake-", dir="/tmp"))

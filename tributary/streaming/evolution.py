@@ -8,14 +8,14 @@ the rows that need it, so a batch that runs again after a failure finds the same
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.functions.text import file_base_name
-from tributary.sources.csv_files import SCAN_WIDTH, assemble, scan_landed, split_headers
+from tributary.session import quick_listing
+from tributary.sources.csv_files import assemble, header_width, scan_landed, split_headers, stream_files, taken_paths
 from tributary.streaming.lake import Lake, read_text, write_text
 
 
@@ -34,12 +34,6 @@ def grow_columns(known: list[str], headers: Iterable[list[str | None]]) -> list[
     return names
 
 
-def header_width(spark: SparkSession, paths: list[str]) -> int:
-    """At least as many columns as any of the files has: one more than the commas of a line."""
-    lines = spark.read.text(paths)
-    return lines.agg(F.max(F.regexp_count("value", F.lit(",")))).first()[0] or 0
-
-
 def scan_evolving(spark: SparkSession, source_dir: str, source: str, lake: Lake, max_files: int = 1000) -> DataFrame:
     """Take all CSV files below ``source_dir`` not taken yet; return all rows taken so far.
 
@@ -48,15 +42,12 @@ def scan_evolving(spark: SparkSession, source_dir: str, source: str, lake: Lake,
     most ``max_files`` files reach the driver.
     """
     table, state = lake.table("evolving", source), lake.state(f"columns_{source}.json")
-    files = spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary")
-    files = files.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        paths = [re.sub(r"([\[\]{}*?\\])", r"\\\1", r.path) for r in batch.select("path").collect()]
+        paths = taken_paths(batch)
         if not paths:
             return
-        width = max(SCAN_WIDTH, header_width(spark, paths) + 1)
-        scanned, headers = split_headers(scan_landed(spark, paths, width=width))
+        scanned, headers = split_headers(scan_landed(spark, paths, width=header_width(spark, paths)))
         headers = headers.persist()
         try:
             columns = json.loads(read_text(spark, state) or '{"order": [], "number": {}}')
@@ -73,12 +64,13 @@ def scan_evolving(spark: SparkSession, source_dir: str, source: str, lake: Lake,
         finally:
             headers.unpersist()
 
-    query = (
-        files.option("maxFilesPerTrigger", str(max_files)).load(source_dir).select("path")
-        .writeStream.foreachBatch(handle).option("checkpointLocation", lake.checkpoint("evolving", source))
-        .trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
+    with quick_listing(spark):
+        query = (
+            stream_files(spark, source_dir, max_files)
+            .writeStream.foreachBatch(handle).option("checkpointLocation", lake.checkpoint("evolving", source))
+            .trigger(availableNow=True).start()
+        )
+        query.awaitTermination()
     columns = json.loads(read_text(spark, state) or '{"order": [], "number": {}}')
     stored = ", ".join(["file_name string", *(f"c{k} string" for k in range(len(columns["number"])))])
     if not columns["order"]:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.functions.text import file_base_name
-from tributary.sources.csv_files import assemble, folder_glob, number_lines, scan_landed, split_headers
+from tributary.session import quick_listing
+from tributary.sources.csv_files import assemble, folder_glob, scan_landed, split_headers, stream_files, taken_paths
 from tributary.streaming.lake import Lake, read_partitioned, write_batch_once
 
 
@@ -19,7 +20,8 @@ def _files_of(source_dir: str) -> str:
 def read_landed(spark: SparkSession, source_dir: str, columns: Sequence[str]) -> DataFrame:
     """Batch read of every CSV file below ``source_dir`` at any depth: ``columns``
     as text (NULL where a file lacks one) and ``file_path``."""
-    rows, headers = split_headers(scan_landed(spark, _files_of(source_dir)))
+    with quick_listing(spark):
+        rows, headers = split_headers(scan_landed(spark, _files_of(source_dir)))
     return assemble(rows, headers, columns)
 
 
@@ -35,19 +37,22 @@ def scan_stream(
     table = lake.table("scan", source_system)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        data, headers = split_headers(number_lines(batch))
+        paths = taken_paths(batch)
+        if not paths:
+            return
+        data, headers = split_headers(scan_landed(spark, paths))
         rows = assemble(data, headers, columns).select(
             file_base_name("file_path").alias("file_name"), *columns,
             F.lit(source_system).alias("source_system"), F.lit(batch_id).cast("bigint").alias("batch_id"),
         )
         write_batch_once(rows, table, source_system, batch_id)
 
-    stream = scan_landed(spark, _files_of(source_dir), streaming=True, max_files=max_files)
-    query = (
-        stream.writeStream.foreachBatch(handle)
-        .option("checkpointLocation", lake.checkpoint("scan", source_system))
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    with quick_listing(spark):
+        query = (
+            stream_files(spark, _files_of(source_dir), max_files).writeStream.foreachBatch(handle)
+            .option("checkpointLocation", lake.checkpoint("scan", source_system))
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
     return read_partitioned(spark, table).select("file_name", *columns)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tributary.plans.analytics import connected_components, visit_volume_forecast
 from tributary.plans.bronze import bronze_tables
 from tributary.plans.quality import run_metrics
-from tributary.sources.csv_files import SCAN_WIDTH, scan_landed, write_landing_files
+from tributary.sources.csv_files import SCAN_WIDTH, landed_headers, scan_landed, write_landing_files
 from tributary.sources.exports import Tables, canonical_rows
 from tributary.streaming.ingest import IngestStream, read_bronze
 from tributary.streaming.lake import Lake
@@ -96,3 +96,13 @@ def test_a_table_added_later_catches_up_from_the_hub(spark, tables_dir):
     found = read_bronze(spark, lake, "bronze_invoice").select(columns)
     wanted = bronze_tables(canonical_rows(t, ["hospital_e"]))["bronze_invoice"].select(columns)
     assert found.count() == wanted.count() > 0 and found.exceptAll(wanted).isEmpty()
+
+
+def test_headers_are_read_without_scanning_the_files(spark):
+    """Made-up files: odd names, a byte order mark, Windows line ends, and a header longer than one read."""
+    long = ["x" * 9000 + str(k) for k in range(5)]
+    folder = _land({"a b%20[1].csv": "﻿a,b\r\n1,2\r\na,b\r\n", "long.csv": ",".join(long) + "\n" + "1,2,3,4,5\n" * 9, "none.csv": ""})
+    headers = landed_headers(spark, folder)
+    assert sorted(headers.values()) == [["a", "b"], long]
+    rows = read_landed(spark, folder, ["a", "b", long[4]]).drop("file_path").collect()
+    assert sorted(map(tuple, rows), key=str) == sorted([("1", "2", None), ("a", "b", None), *[(None, None, "5")] * 9], key=str)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tributary.functions.text import file_base_name
 from tributary.session import quick_listing
-from tributary.sources.csv_files import assemble, header_width, scan_landed, split_headers, stream_files, taken_paths
+from tributary.sources.csv_files import assemble, header_width, landed_headers, scan_landed, stream_files, taken_paths
 from tributary.streaming.lake import Lake, read_text, write_text
 
 
@@ -47,22 +47,17 @@ def scan_evolving(spark: SparkSession, source_dir: str, source: str, lake: Lake,
         paths = taken_paths(batch)
         if not paths:
             return
-        scanned, headers = split_headers(scan_landed(spark, paths, width=header_width(spark, paths)))
-        headers = headers.persist()
-        try:
-            columns = json.loads(read_text(spark, state) or '{"order": [], "number": {}}')
-            found = [r.header for r in headers.orderBy("file_path").select("header").collect()]
-            order, number = grow_columns(columns["order"], found), columns["number"]
-            for name in order:
-                number.setdefault(name, len(number))
-            write_text(spark, state, json.dumps({"order": order, "number": number}))
-            names = {name: f"c{k}" for name, k in number.items()}
-            rows = assemble(scanned, headers, list(names.values()), names)
-            rows.withColumn("file_name", file_base_name("file_path")).drop("file_path").write.mode("overwrite").parquet(
-                f"{table}/batch_id={batch_id}"
-            )
-        finally:
-            headers.unpersist()
+        headers = landed_headers(spark, paths)
+        columns = json.loads(read_text(spark, state) or '{"order": [], "number": {}}')
+        order, number = grow_columns(columns["order"], [headers[path] for path in sorted(headers)]), columns["number"]
+        for name in order:
+            number.setdefault(name, len(number))
+        write_text(spark, state, json.dumps({"order": order, "number": number}))
+        names = {name: f"c{k}" for name, k in number.items()}
+        rows = assemble(scan_landed(spark, paths, header_width(headers)), headers, list(names.values()), names)
+        rows.withColumn("file_name", file_base_name("file_path")).drop("file_path").write.mode("overwrite").parquet(
+            f"{table}/batch_id={batch_id}"
+        )
 
     with quick_listing(spark):
         query = (

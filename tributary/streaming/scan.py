@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tributary.functions.text import file_base_name
 from tributary.session import quick_listing
-from tributary.sources.csv_files import assemble, folder_glob, scan_landed, split_headers, stream_files, taken_paths
+from tributary.sources.csv_files import (
+    SCAN_WIDTH, assemble, folder_glob, header_width, landed_headers, scan_landed, stream_files, taken_paths,
+)
 from tributary.streaming.lake import Lake, read_partitioned, write_batch_once
 
 
@@ -21,7 +23,8 @@ def read_landed(spark: SparkSession, source_dir: str, columns: Sequence[str]) ->
     """Batch read of every CSV file below ``source_dir`` at any depth: ``columns``
     as text (NULL where a file lacks one) and ``file_path``."""
     with quick_listing(spark):
-        rows, headers = split_headers(scan_landed(spark, _files_of(source_dir)))
+        headers = landed_headers(spark, _files_of(source_dir))
+        rows = scan_landed(spark, _files_of(source_dir), header_width(headers, SCAN_WIDTH))
     return assemble(rows, headers, columns)
 
 
@@ -40,9 +43,10 @@ def scan_stream(
         paths = taken_paths(batch)
         if not paths:
             return
-        data, headers = split_headers(scan_landed(spark, paths))
-        rows = assemble(data, headers, columns).select(
-            file_base_name("file_path").alias("file_name"), *columns,
+        headers = landed_headers(spark, paths)
+        data = scan_landed(spark, paths, header_width(headers, SCAN_WIDTH))
+        rows = assemble(data, headers, columns, about={"file_name": file_base_name("file_path")}).select(
+            "file_name", *columns,
             F.lit(source_system).alias("source_system"), F.lit(batch_id).cast("bigint").alias("batch_id"),
         )
         write_batch_once(rows, table, source_system, batch_id)
